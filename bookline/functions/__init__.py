@@ -10,8 +10,10 @@ from bookline.functions.columns import (
     parse_double,
     utc_date,
 )
+from bookline.functions.sizing import broadcast_if_small
 
 __all__ = [
+    "broadcast_if_small",
     "INSTRUMENT",
     "epoch_to_ts",
     "epoch_to_micros",

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bookline.functions import INSTRUMENT, instrument_join
+from bookline.functions import INSTRUMENT, broadcast_if_small, instrument_join
 from bookline.operators import replay as R
 from bookline.operators.normalize import delta_levels, snapshot_levels
+from bookline.session import materialize
 
 # Default number of an instrument's L2 messages per replay chunk.
 DEFAULT_CHUNK_MESSAGES = 16_384
@@ -83,43 +84,63 @@ def book_at_end(msgs: DataFrame) -> DataFrame:
 # Chunked replay
 
 
-def assign_chunks(msgs: DataFrame, chunk_messages: int) -> tuple[DataFrame, DataFrame]:
+def assign_chunks(msgs: DataFrame, chunk_messages: int) -> DataFrame:
     """Cut each instrument's messages into chunks of about ``chunk_messages`` messages.
 
     msg_id is an arrival number shared by all instruments, so each instrument gets its own chunk
     width in msg_id units from its message count and msg_id span. Chunk numbers are then nearly
-    dense, and no chunk holds more than ``width`` messages even in a burst. Returns (msgs with
-    ``chunk``, per-instrument stats with ``lo``, ``width`` and ``last_chunk``).
+    dense, and no chunk holds more than ``width`` messages even in a burst. Adds ``chunk`` and the
+    instrument's ``lo``, ``width`` and ``last_chunk``.
     """
     stats = msgs.groupBy(*INSTRUMENT).agg(
         F.min("msg_id").alias("lo"), F.max("msg_id").alias("hi"), F.count(F.lit(1)).alias("n"))
     width = F.greatest(
         F.lit(1).cast("long"),
-        F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(float(chunk_messages)) / F.col("n")).cast("long"))
-    stats = stats.withColumn("width", width).withColumn(
-        "last_chunk", ((F.col("hi") - F.col("lo")) / F.col("width")).cast("long"))
-    return with_chunk(msgs, stats), stats
+        F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(float(chunk_messages)) / F.col("n"))
+        .cast("long"))
+    stats = stats.select(*INSTRUMENT, "lo", "hi", width.alias("width")).select(
+        *INSTRUMENT, "lo", "width",
+        ((F.col("hi") - F.col("lo")) / F.col("width")).cast("long").alias("last_chunk"))
+    j = instrument_join(msgs, broadcast_if_small(stats), "inner")
+    return j.withColumn("chunk", _chunk_of("msg_id"))
 
 
-def with_chunk(rows: DataFrame, stats: DataFrame) -> DataFrame:
-    """Chunk of each row by its msg_id under the instrument's chunk width (clamped to range)."""
-    s = stats.select(*INSTRUMENT, "lo", "width", "last_chunk")
-    j = instrument_join(rows, s, "inner")
-    raw = F.floor((F.col("msg_id") - F.col("lo")) / F.col("width")).cast("long")
-    chunk = F.least(F.greatest(raw, F.lit(0).cast("long")), F.col("last_chunk"))
-    return j.withColumn("chunk", chunk).drop("lo", "width", "last_chunk")
+def _chunk_of(msg_id: str):
+    raw = F.floor((F.col(msg_id) - F.col("lo")) / F.col("width")).cast("long")
+    return F.least(F.greatest(raw, F.lit(0).cast("long")), F.col("last_chunk"))
 
 
-def chunk_info(msgs_c: DataFrame, stats: DataFrame, active: DataFrame) -> DataFrame:
+def prepare(msgs: DataFrame, chunk_messages: int = DEFAULT_CHUNK_MESSAGES) -> DataFrame:
+    """Deduplicated L2 messages tagged with their replay chunk, computed once.
+
+    Every per-message book query reads this table several times (levels, chunk statistics,
+    starting books, the replay itself). It is checkpointed to the shared folder so the feed is
+    scanned and deduplicated once, and a lost executor does not send the work back to the scan.
+    Already prepared input is returned as it is.
+    """
+    if "chunk" in msgs.columns:
+        return msgs
+    return materialize(assign_chunks(msgs, chunk_messages))
+
+
+def chunk_stats(prepared: DataFrame) -> DataFrame:
+    """Per instrument: ``lo``, ``width`` and ``last_chunk`` of its chunking."""
+    return prepared.groupBy(*INSTRUMENT).agg(
+        F.first("lo").alias("lo"), F.first("width").alias("width"),
+        F.first("last_chunk").alias("last_chunk"))
+
+
+def chunk_info(prepared: DataFrame, active: DataFrame) -> DataFrame:
     """One row per instrument and chunk number: the next chunk holding a snapshot, the last
     message before the chunk, and whether the chunk has rows to replay.
 
     This table has one row per chunk, a tiny fraction of the messages, so its per-instrument
     windows are cheap even for the busiest instrument.
     """
+    stats = chunk_stats(prepared)
     chunks = stats.select(*INSTRUMENT, "last_chunk",
                           F.explode(F.sequence(F.lit(0).cast("long"), "last_chunk")).alias("chunk"))
-    per_chunk = msgs_c.groupBy(*INSTRUMENT, "chunk").agg(
+    per_chunk = prepared.groupBy(*INSTRUMENT, "chunk").agg(
         F.max(F.when(F.col("is_snapshot"), F.lit(1)).otherwise(F.lit(0))).alias("has_snapshot"),
         F.max("msg_id").alias("max_msg_id"))
     info = instrument_join(chunks, per_chunk, "left", extra=["chunk"])
@@ -134,15 +155,15 @@ def chunk_info(msgs_c: DataFrame, stats: DataFrame, active: DataFrame) -> DataFr
         F.coalesce(F.col("active"), F.lit(False)).alias("active"))
 
 
-def starting_books(upd_c: DataFrame, msgs_c: DataFrame, info: DataFrame) -> DataFrame:
+def starting_books(upd_c: DataFrame, prepared: DataFrame, info: DataFrame) -> DataFrame:
     """The live levels each active chunk starts from, as (instrument, chunk, side, price, amount).
 
     A chunk's final for a level is its last update since the chunk's last snapshot. It is in force
     from the next chunk through the chunk that touches the level again or holds the next snapshot.
     """
-    last_snap = (msgs_c.filter("is_snapshot").groupBy(*INSTRUMENT, "chunk")
+    last_snap = (prepared.filter("is_snapshot").groupBy(*INSTRUMENT, "chunk")
                  .agg(F.max("msg_id").alias("last_snapshot")))
-    upd = instrument_join(upd_c, last_snap, "left", extra=["chunk"])
+    upd = instrument_join(upd_c, broadcast_if_small(last_snap), "left", extra=["chunk"])
     since = upd.filter(F.col("last_snapshot").isNull() | (F.col("msg_id") >= F.col("last_snapshot")))
     finals = (since.groupBy(*INSTRUMENT, "chunk", "side", "price")
               .agg(F.max_by("amount", F.struct("msg_id", "seq")).alias("amount")))
@@ -192,22 +213,23 @@ def replay_rows(msgs: DataFrame, chunk_messages: int = DEFAULT_CHUNK_MESSAGES,
     ``probes`` (exchange, symbol, msg_id) are non-L2 messages, such as trades, at which the book is
     to be reported; they join the chunk their msg_id falls in.
     """
-    msgs_c, stats = assign_chunks(msgs, chunk_messages)
+    prepared = prepare(msgs, chunk_messages)
     level_cols = [*INSTRUMENT, "chunk", "msg_id", "seq", "side", "price", "amount"]
-    snap_lv = snapshot_levels(msgs_c, carry=("chunk",)).select(
+    snap_lv = snapshot_levels(prepared, carry=("chunk",)).select(
         *INSTRUMENT, "chunk", "msg_id", F.col("level").cast("long").alias("seq"), "side", "price",
         "amount")
-    delta_lv = delta_levels(msgs_c, carry=("chunk",)).select(*level_cols)
+    delta_lv = delta_levels(prepared, carry=("chunk",)).select(*level_cols)
     upd_c = snap_lv.unionByName(delta_lv)
 
-    active = msgs_c.select(*INSTRUMENT, "chunk")
+    active = prepared.select(*INSTRUMENT, "chunk")
     probes_c = None
     if probes is not None:
-        probes_c = with_chunk(probes.select(*INSTRUMENT, "msg_id"), stats)
+        stats = broadcast_if_small(chunk_stats(prepared))
+        probes_c = instrument_join(probes.select(*INSTRUMENT, "msg_id"), stats, "inner").select(
+            *INSTRUMENT, "msg_id", _chunk_of("msg_id").alias("chunk"))
         active = active.unionByName(probes_c.select(*INSTRUMENT, "chunk"))
-    active = active.distinct()
-    info = chunk_info(msgs_c, stats, active)
-    start = starting_books(upd_c, msgs_c, info)
+    info = broadcast_if_small(chunk_info(prepared, active.distinct()))
+    start = starting_books(upd_c, prepared, info)
 
     parts = [
         start.select(*INSTRUMENT, "chunk", F.lit(R.START).alias("kind"), F.lit(-1).alias("msg_id"),
@@ -215,10 +237,10 @@ def replay_rows(msgs: DataFrame, chunk_messages: int = DEFAULT_CHUNK_MESSAGES,
         info.filter("active").select(*INSTRUMENT, "chunk", F.lit(R.START).alias("kind"),
                                      F.lit(-1).alias("msg_id"), F.col("last_before").alias("seq"),
                                      F.lit(-1).alias("side")),
-        msgs_c.select(*INSTRUMENT, "chunk",
-                      F.when(F.col("is_snapshot"), F.lit(R.SNAPSHOT)).otherwise(F.lit(R.DELTA))
-                      .alias("kind"), "msg_id", "receipt_us", "book_event_us", "event_us",
-                      "checksum", "seq_id"),
+        prepared.select(*INSTRUMENT, "chunk",
+                        F.when(F.col("is_snapshot"), F.lit(R.SNAPSHOT)).otherwise(F.lit(R.DELTA))
+                        .alias("kind"), "msg_id", "receipt_us", "book_event_us", "event_us",
+                        "checksum", "seq_id"),
         snap_lv.select(*INSTRUMENT, "chunk", F.lit(R.SNAP_LEVEL).alias("kind"), "msg_id", "seq",
                        _side_code().alias("side"), "price", "amount"),
         delta_lv.select(*INSTRUMENT, "chunk", F.lit(R.DELTA_LEVEL).alias("kind"), "msg_id", "seq",
@@ -285,3 +307,16 @@ def book_at_messages(msgs: DataFrame, probes: DataFrame,
     of the book right after it (NULL for an empty side)."""
     rows = replay_rows(msgs, chunk_messages, probes=probes)
     return _grouped(rows, R.book_at_probes, PROBE_SCHEMA).drop("chunk")
+
+
+def book_at_instant(msgs: DataFrame, at_us: int | None = None) -> DataFrame:
+    """Each instrument's full book right after its last L2 message received at or before
+    ``at_us`` (epoch micros; default the latest L2 receipt). Columns as ``book_at_end``."""
+    if at_us is None:
+        at_us = msgs.agg(F.max("receipt_us")).first()[0]
+        if at_us is None:
+            return book_at_end(msgs.limit(0))
+    last = (msgs.filter(F.col("receipt_us") <= F.lit(at_us)).groupBy(*INSTRUMENT)
+            .agg(F.max("msg_id").alias("cut")))
+    prefix = instrument_join(msgs, last, "inner").filter(F.col("msg_id") <= F.col("cut")).drop("cut")
+    return book_at_end(prefix)

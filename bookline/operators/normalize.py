@@ -81,18 +81,22 @@ def clean_side(levels: str, best_first_sign: int) -> Column:
         f"x -> named_struct('price', x.price, 'amount', x.amount))")
 
 
-def l2_messages(feed: DataFrame) -> DataFrame:
+def l2_messages(feed: DataFrame, dedup: bool = True) -> DataFrame:
     """One row per L2 message with its clean snapshot book and raw delta.
 
+    With ``dedup=False`` repeated recordings stay; aggregates that ignore copies (max, max_by) can
+    then skip the deduplicating shuffle.
+
     Columns: msg_id, exchange, symbol, is_snapshot, delta (NULL on snapshots), bid_book and
     ask_book (clean books of snapshots, best first, full depth; NULL on deltas), checksum as text,
     seq_id, event_us (exchange time, no fallback), book_event_us (receipt time when the exchange
-    time is missing or zero, as snapshots and factors use) and receipt_us, all in epoch micros.
+    time is missing or zero, as snapshots and factors use) and receipt_us, all in epoch micros;
+    listed_levels counts a snapshot's levels as sent, before any cleaning or truncation.
     """
     raw = feed.filter(F.col("channel") == "l2").select(
         "msg_id", "exchange", "symbol", "timestamp", "receipt_timestamp", "delta", "bids", "asks",
         "sequence_number", "checksum")
-    msgs = dedup_messages(raw)
+    msgs = dedup_messages(raw) if dedup else raw
     is_snap = F.coalesce(F.size("delta"), F.lit(0)) == 0
     receipt_us = epoch_to_micros("receipt_timestamp")
     ts_missing = F.col("timestamp").isNull() | (F.col("timestamp") == 0)
@@ -109,6 +113,8 @@ def l2_messages(feed: DataFrame) -> DataFrame:
         epoch_to_micros("timestamp").alias("event_us"),
         F.when(ts_missing, receipt_us).otherwise(epoch_to_micros("timestamp")).alias("book_event_us"),
         receipt_us.alias("receipt_us"),
+        F.when(is_snap, F.coalesce(F.size("bids"), F.lit(0)) + F.coalesce(F.size("asks"), F.lit(0)))
+        .alias("listed_levels"),
     )
 
 
