@@ -120,7 +120,7 @@ def prepare(msgs: DataFrame, chunk_messages: int = DEFAULT_CHUNK_MESSAGES) -> Da
     """
     if "chunk" in msgs.columns:
         return msgs
-    return materialize(assign_chunks(msgs, chunk_messages))
+    return materialize(assign_chunks(msgs, chunk_messages), "l2_messages")
 
 
 def chunk_stats(prepared: DataFrame) -> DataFrame:

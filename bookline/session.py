@@ -34,14 +34,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/bookline/_rdd_checkpoints")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
-    Used where one result feeds both a scalar (such as the latest time) and the rows filtered by
-    it, so an expensive replay upstream runs once and lost executors do not recompute it.
+    This cuts the lineage: an expensive upstream (deduplication, a replay) runs once even when
+    several branches read the result, a lost executor re-reads files instead of recomputing, and
+    each branch scans only the columns it uses.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_dir(spark, '_materialized', fresh=True)}-{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_session(cores: int = 8, app: str = "bookline") -> SparkSession:
