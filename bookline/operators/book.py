@@ -18,6 +18,7 @@ Two shapes of question are asked of the book:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,12 +72,13 @@ def book_at_end(msgs: DataFrame) -> DataFrame:
     """
     last_snap = (msgs.filter("is_snapshot").groupBy(*INSTRUMENT)
                  .agg(F.max("msg_id").alias("last_snapshot")))
-    upd = instrument_join(book_updates(msgs), last_snap, "left")
+    upd = instrument_join(book_updates(msgs), broadcast_if_small(last_snap), "left")
     since = upd.filter(F.col("last_snapshot").isNull() | (F.col("msg_id") >= F.col("last_snapshot")))
     latest = (since.groupBy(*INSTRUMENT, "side", "price")
               .agg(F.max_by("amount", F.struct("msg_id", "seq")).alias("amount")))
     as_of = msgs.groupBy(*INSTRUMENT).agg(F.max("msg_id").alias("as_of_msg_id"))
-    return instrument_join(latest.filter(F.col("amount") > 0), as_of, "inner").select(
+    return instrument_join(latest.filter(F.col("amount") > 0), broadcast_if_small(as_of),
+                           "inner").select(
         *INSTRUMENT, "side", "price", "amount", "as_of_msg_id")
 
 
@@ -120,7 +122,13 @@ def prepare(msgs: DataFrame, chunk_messages: int = DEFAULT_CHUNK_MESSAGES) -> Da
     """
     if "chunk" in msgs.columns:
         return msgs
-    return materialize(assign_chunks(msgs, chunk_messages), "l2_messages")
+    # Chunk statistics and the chunked rows both read the deduplicated messages; keep them on
+    # executors (memory, then disk) while the table is written.
+    kept = msgs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return materialize(assign_chunks(kept, chunk_messages), "l2_messages")
+    finally:
+        kept.unpersist()
 
 
 def chunk_stats(prepared: DataFrame) -> DataFrame:
@@ -301,6 +309,40 @@ def depth_filtered_deltas(msgs: DataFrame, depth: int = 30,
         F.timestamp_micros("receipt_us").alias("receipt_ts"))
 
 
+BOTH_SCHEMA = ("exchange string, symbol string, chunk long, tag string, msg_id long, side string, "
+               "price double, amount double, checksum string, seq_id long, event_us long, "
+               "receipt_us long, book_event_us long, best_bid double, best_ask double, "
+               "bid_volume double, ask_volume double")
+
+
+def filtered_deltas_and_quotes(msgs: DataFrame, depth: int = 30, levels: int = 5,
+                               chunk_messages: int = DEFAULT_CHUNK_MESSAGES) -> DataFrame:
+    """One replay giving both kept delta levels (tag 'level') and two-sided quotes (tag 'quote').
+
+    For jobs that need the L2 table and the factors table together; the result is written once
+    so both read it without replaying twice.
+    """
+    rows = replay_rows(msgs, chunk_messages)
+    both = _grouped(rows, lambda p: R.filtered_levels_and_quotes(p, depth, levels), BOTH_SCHEMA)
+    return materialize(both, "replay")
+
+
+def kept_deltas_of(both: DataFrame) -> DataFrame:
+    """The l2 rows of the kept delta levels in a combined replay result."""
+    return both.filter(F.col("tag") == "level").select(
+        "msg_id", *INSTRUMENT, "side", "price", "amount", "checksum", "seq_id",
+        F.lit(False).alias("is_snapshot"), F.lit("delta").alias("type"),
+        F.timestamp_micros("event_us").alias("event_ts"),
+        F.timestamp_micros("receipt_us").alias("receipt_ts"))
+
+
+def quotes_of(both: DataFrame) -> DataFrame:
+    """The quote rows of a combined replay result, shaped as ``quotes_per_message``'s."""
+    return both.filter(F.col("tag") == "quote").select(
+        *INSTRUMENT, "chunk", "msg_id", "receipt_us", "book_event_us", "checksum", "best_bid",
+        "best_ask", "bid_volume", "ask_volume")
+
+
 def book_at_messages(msgs: DataFrame, probes: DataFrame,
                      chunk_messages: int = DEFAULT_CHUNK_MESSAGES) -> DataFrame:
     """For each probe message: the last earlier L2 message of its instrument and the best quotes
@@ -318,5 +360,6 @@ def book_at_instant(msgs: DataFrame, at_us: int | None = None) -> DataFrame:
             return book_at_end(msgs.limit(0))
     last = (msgs.filter(F.col("receipt_us") <= F.lit(at_us)).groupBy(*INSTRUMENT)
             .agg(F.max("msg_id").alias("cut")))
-    prefix = instrument_join(msgs, last, "inner").filter(F.col("msg_id") <= F.col("cut")).drop("cut")
+    prefix = instrument_join(msgs, broadcast_if_small(last), "inner").filter(
+        F.col("msg_id") <= F.col("cut")).drop("cut")
     return book_at_end(prefix)

@@ -102,6 +102,18 @@ def l2_events(msgs: DataFrame, depth: int = DEFAULT_DEPTH,
     return snaps.unionByName(depth_filter(msgs, depth, chunk_messages))
 
 
+def l2_and_factor_events(msgs: DataFrame, depth: int = DEFAULT_DEPTH,
+                         interval_us: int = DEFAULT_INTERVAL_US,
+                         chunk_messages: int = B.DEFAULT_CHUNK_MESSAGES) -> tuple[DataFrame, DataFrame]:
+    """(L2 table rows, factors table rows) from a single replay of the book."""
+    msgs = B.prepare(msgs, chunk_messages)
+    both = B.filtered_deltas_and_quotes(msgs, depth, DEFAULT_IMBALANCE_LEVELS, chunk_messages)
+    l2 = snapshot_rows_of(msgs, depth).select(*schemas.L2_COLUMNS).unionByName(
+        B.kept_deltas_of(both).select(*schemas.L2_COLUMNS))
+    factors = factor_rows(throttle(B.quotes_of(both), interval_us)).select(*schemas.FACTOR_COLUMNS)
+    return l2, factors
+
+
 def trade_book_asof(feed: DataFrame, msgs: DataFrame,
                     chunk_messages: int = B.DEFAULT_CHUNK_MESSAGES) -> DataFrame:
     """Every trade with the best quotes of its instrument's book as the trade arrived.

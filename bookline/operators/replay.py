@@ -255,6 +255,24 @@ def depth_filtered_levels(pdf: pd.DataFrame, depth: int = 30) -> pd.DataFrame:
                                   strings=("side", "checksum"), floats=("price", "amount")))
 
 
+def filtered_levels_and_quotes(pdf: pd.DataFrame, depth: int = 30, levels: int = 5) -> pd.DataFrame:
+    """Kept delta levels (tag 'level') and two-sided quotes (tag 'quote') from one replay."""
+    kept = depth_filtered_levels(pdf, depth)
+    quotes = quotes_after_messages(pdf, levels)
+    kept.insert(2, "tag", "level")
+    quotes.insert(2, "tag", "quote")
+    res = pd.concat([kept, quotes], ignore_index=True, sort=False)
+    cols = ["exchange", "symbol", "tag", "msg_id", "side", "price", "amount", "checksum", "seq_id",
+            "event_us", "receipt_us", "book_event_us", "best_bid", "best_ask", "bid_volume",
+            "ask_volume"]
+    for c in cols:
+        if c not in res.columns:
+            res[c] = None
+    return _typed(res[cols], ints=("msg_id", "seq_id", "event_us", "receipt_us", "book_event_us"),
+                  strings=("tag", "side", "checksum"),
+                  floats=("price", "amount", "best_bid", "best_ask", "bid_volume", "ask_volume"))
+
+
 def book_at_probes(pdf: pd.DataFrame) -> pd.DataFrame:
     """For every probe row: the last L2 message applied before it and the best quotes then."""
     pdf = _sorted_slice(pdf)

@@ -34,11 +34,19 @@ def route_reason(exchange: Column, kind: Column) -> Column:
             .when(~F.coalesce(kind_ok, F.lit(False)), F.lit("kind")))
 
 
-def route_validate(feed: DataFrame) -> DataFrame:
-    """One row per msg_id: lower-cased exchange, kind (the channel), valid, reason."""
+def route_validate(feed: DataFrame, mode: str = "fail") -> DataFrame:
+    """One row per msg_id: lower-cased exchange, kind (the channel), valid, reason.
+
+    ``mode='fail'`` (the default) stops the job at the first invalid route it meets; ``'reject'``
+    returns every verdict so the caller can divert the invalid rows.
+    """
+    if mode not in ("fail", "reject"):
+        raise ValueError("mode must be 'fail' or 'reject'")
     rows = feed.select("msg_id", lower_exchange("exchange").alias("exchange"),
                        F.col("channel").alias("kind"))
     rows = dedup_messages(rows)
+    if mode == "fail":
+        rows = enforce_routes(rows)
     reason = route_reason(F.col("exchange"), F.col("kind"))
     return rows.select("msg_id", "exchange", "kind", reason.isNull().alias("valid"),
                        reason.alias("reason"))
@@ -72,7 +80,7 @@ def topic_route(feed: DataFrame, sampled: DataFrame) -> DataFrame:
 
     ``sampled`` holds the msg_ids (with exchange and symbol) at which factors are published.
     """
-    routes = route_validate(feed).filter("valid")
+    routes = route_validate(feed, mode="reject").filter("valid")
     symbols = dedup_messages(feed.select("msg_id", "symbol"))
     base = routes.join(symbols, "msg_id").select(
         "msg_id", topic(F.col("exchange"), F.col("kind")).alias("topic"), F.col("symbol").alias("key"))
@@ -108,7 +116,7 @@ def json_decode(text: DataFrame, schema: T.StructType, value: str = "value",
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Read JSON text by ``schema``: unknown members dropped, absent or mistyped members NULL.
 
-    Only values that are JSON objects are parsed; the rest give no row (see ``json_validity``).
+    Only values that are JSON objects are parsed; the rest give no row (see ``json_is_object``).
     """
     parsed = F.from_json(F.col(value), schema, JSON_READ_OPTIONS).alias("j")
     return text.filter(json_is_object(F.col(value))).select(*keep, parsed).select(*keep, "j.*")

@@ -192,7 +192,7 @@ def feed_message_counts(spark, data_dir):
 
 def route_validate(spark, data_dir):
     """Route check of every message, in reject mode: all verdicts returned, rejects written."""
-    verdicts = RT.route_validate(feed(spark, data_dir))
+    verdicts = RT.route_validate(feed(spark, data_dir), mode="reject")
     verdicts.filter(~F.col("valid")).write.mode("overwrite").parquet(
         f"{work_dir(spark, 'route_validate')}/rejected")
     return verdicts
@@ -363,12 +363,8 @@ def build_tables(spark: SparkSession, data_dir: str, ingest_ts: dt.datetime | No
     f = feed_scan(feed(spark, data_dir), subscriptions(spark, data_dir))
     msgs = B.prepare(N.l2_messages(f))
     stamp = ingest_ts or RT.job_instant()
-    rows = {
-        "trades": N.trade_events(f),
-        "ticker": N.ticker_events(f),
-        "l2": FX.l2_events(msgs),
-        "factors": FX.factor_events(msgs),
-    }
+    l2, factors = FX.l2_and_factor_events(msgs)
+    rows = {"trades": N.trade_events(f), "ticker": N.ticker_events(f), "l2": l2, "factors": factors}
     good, bad = {}, []
     for kind, df in rows.items():
         ok, rejected = RT.split_routes(df, kind)
@@ -427,12 +423,8 @@ def bus_publish(spark, data_dir):
     f = feed(spark, data_dir)
     msgs = B.prepare(N.l2_messages(f))
     stamp = RT.job_instant()
-    rows = {
-        "trades": N.trade_events(f),
-        "ticker": N.ticker_events(f),
-        "l2": FX.l2_events(msgs),
-        "factors": FX.factor_events(msgs),
-    }
+    l2, factors = FX.l2_and_factor_events(msgs)
+    rows = {"trades": N.trade_events(f), "ticker": N.ticker_events(f), "l2": l2, "factors": factors}
     messages, rejects = None, None
     for kind, df in rows.items():
         ok, bad = RT.split_routes(df, kind)

@@ -81,3 +81,13 @@ def test_factor_events_columns(prepared, model):
     assert row.mid_price == (q.best_bid + q.best_ask) / 2
     assert row.spread == q.best_ask - q.best_bid
     assert got.filter(F.abs("imbalance_5") > 1).count() == 0
+
+
+def test_one_replay_gives_both_tables(prepared):
+    chunk = 7 if prepared.agg(F.max("chunk")).first()[0] > 0 else 10**9
+    l2, factors = FX.l2_and_factor_events(prepared, chunk_messages=chunk)
+    key = str
+    assert sorted(map(tuple, l2.collect()), key=key) == sorted(
+        map(tuple, FX.l2_events(prepared, chunk_messages=chunk).collect()), key=key)
+    assert sorted(map(tuple, factors.collect()), key=key) == sorted(
+        map(tuple, FX.factor_events(prepared, chunk_messages=chunk).collect()), key=key)

@@ -150,12 +150,13 @@ def test_route_validation(spark):
         dict(msg_id=4, channel="l2", exchange=" OKX", receipt_timestamp=T0),
         dict(msg_id=5, channel="funding", exchange="ZENEX", receipt_timestamp=T0),
     ])
-    got = {r.msg_id: (r.valid, r.reason) for r in RT.route_validate(feed).collect()}
+    got = {r.msg_id: (r.valid, r.reason) for r in RT.route_validate(feed, "reject").collect()}
     assert got == {1: (True, None), 2: (False, "exchange"), 3: (False, "kind"),
                    4: (False, "exchange"), 5: (False, "exchange")}
-    rows = feed.select(F.lower("exchange").alias("exchange"), F.col("channel").alias("kind"))
-    with pytest.raises(Exception):
-        RT.enforce_routes(rows).collect()
+    with pytest.raises(Exception, match="invalid route"):
+        RT.route_validate(feed).collect()
+    good = feed.filter("msg_id = 1")
+    assert RT.route_validate(good).count() == 1
 
 
 def test_json_ingest_rules(spark):
