@@ -19,6 +19,7 @@ from bookline.operators import factors as FX
 from bookline.operators import normalize as N
 from bookline.operators import quality as Q
 from bookline.operators import routing as RT
+from bookline.operators import stalls as ST
 from bookline.session import materialize, work_dir
 from bookline.sources import bus as BUS
 from bookline.sources.feed import dedup_messages, feed_scan, read_bus, read_feed, read_subscriptions
@@ -152,6 +153,11 @@ def trade_book_asof(spark, data_dir):
     return FX.trade_book_asof(f, B.prepare(N.l2_messages(f)))
 
 
+def mid_bars(spark, data_dir, minutes: int = 1):
+    """One-minute open/high/low/close bars of mid price, with mean spread, per instrument."""
+    return ST.mid_bars(FX.quotes(l2_msgs(spark, data_dir)), minutes)
+
+
 # ---------------------------------------------------------------------------------------------
 # Feed handling
 
@@ -190,6 +196,11 @@ def feed_message_counts(spark, data_dir):
                  epoch_to_ts(F.max("receipt_timestamp")).alias("last_receipt_ts")))
 
 
+def feed_stalls(spark, data_dir, stall_seconds: float = ST.DEFAULT_STALL_SECONDS):
+    """Silences longer than a minute between messages of one instrument and channel."""
+    return ST.feed_stalls(feed(spark, data_dir), stall_seconds)
+
+
 def route_validate(spark, data_dir):
     """Route check of every message, in reject mode: all verdicts returned, rejects written."""
     verdicts = RT.route_validate(feed(spark, data_dir), mode="reject")
