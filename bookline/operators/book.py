@@ -139,8 +139,8 @@ def chunk_stats(prepared: DataFrame) -> DataFrame:
 
 
 def chunk_info(prepared: DataFrame, active: DataFrame) -> DataFrame:
-    """One row per instrument and chunk number: the next chunk holding a snapshot, the last
-    message before the chunk, and whether the chunk has rows to replay.
+    """One row per instrument and chunk number: the chunk's last snapshot, the next chunk holding
+    a snapshot, the last message before the chunk, and whether the chunk has rows to replay.
 
     This table has one row per chunk, a tiny fraction of the messages, so its per-instrument
     windows are cheap even for the busiest instrument.
@@ -150,6 +150,7 @@ def chunk_info(prepared: DataFrame, active: DataFrame) -> DataFrame:
                           F.explode(F.sequence(F.lit(0).cast("long"), "last_chunk")).alias("chunk"))
     per_chunk = prepared.groupBy(*INSTRUMENT, "chunk").agg(
         F.max(F.when(F.col("is_snapshot"), F.lit(1)).otherwise(F.lit(0))).alias("has_snapshot"),
+        F.max(F.when(F.col("is_snapshot"), F.col("msg_id"))).alias("last_snapshot"),
         F.max("msg_id").alias("max_msg_id"))
     info = instrument_join(chunks, per_chunk, "left", extra=["chunk"])
     info = instrument_join(info, active.withColumn("active", F.lit(True)), "left", extra=["chunk"])
@@ -157,26 +158,24 @@ def chunk_info(prepared: DataFrame, active: DataFrame) -> DataFrame:
     before = Window.partitionBy(*INSTRUMENT).orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     return info.select(
-        *INSTRUMENT, "chunk", "last_chunk",
+        *INSTRUMENT, "chunk", "last_chunk", "last_snapshot",
         F.min(F.when(F.col("has_snapshot") == 1, F.col("chunk"))).over(after).alias("next_reset"),
         F.max("max_msg_id").over(before).alias("last_before"),
         F.coalesce(F.col("active"), F.lit(False)).alias("active"))
 
 
-def starting_books(upd_c: DataFrame, prepared: DataFrame, info: DataFrame) -> DataFrame:
+def starting_books(upd_c: DataFrame, info: DataFrame) -> DataFrame:
     """The live levels each active chunk starts from, as (instrument, chunk, side, price, amount).
 
     A chunk's final for a level is its last update since the chunk's last snapshot. It is in force
     from the next chunk through the chunk that touches the level again or holds the next snapshot.
+    ``info`` (from ``chunk_info``) lists every chunk, so each update finds its chunk's row.
     """
-    last_snap = (prepared.filter("is_snapshot").groupBy(*INSTRUMENT, "chunk")
-                 .agg(F.max("msg_id").alias("last_snapshot")))
-    upd = instrument_join(upd_c, broadcast_if_small(last_snap), "left", extra=["chunk"])
+    meta = info.select(*INSTRUMENT, "chunk", "last_snapshot", "next_reset", "last_chunk")
+    upd = instrument_join(upd_c, meta, "inner", extra=["chunk"])
     since = upd.filter(F.col("last_snapshot").isNull() | (F.col("msg_id") >= F.col("last_snapshot")))
-    finals = (since.groupBy(*INSTRUMENT, "chunk", "side", "price")
+    finals = (since.groupBy(*INSTRUMENT, "chunk", "next_reset", "last_chunk", "side", "price")
               .agg(F.max_by("amount", F.struct("msg_id", "seq")).alias("amount")))
-    finals = instrument_join(finals, info.select(*INSTRUMENT, "chunk", "next_reset", "last_chunk"),
-                             "inner", extra=["chunk"])
     touch = Window.partitionBy(*INSTRUMENT, "side", "price").orderBy("chunk")
     upper = F.least(F.lead("chunk").over(touch), F.col("next_reset"), F.col("last_chunk"))
     spans = finals.withColumn("upper", upper).filter(
@@ -237,7 +236,7 @@ def replay_rows(msgs: DataFrame, chunk_messages: int = DEFAULT_CHUNK_MESSAGES,
             *INSTRUMENT, "msg_id", _chunk_of("msg_id").alias("chunk"))
         active = active.unionByName(probes_c.select(*INSTRUMENT, "chunk"))
     info = broadcast_if_small(chunk_info(prepared, active.distinct()))
-    start = starting_books(upd_c, prepared, info)
+    start = starting_books(upd_c, info)
 
     parts = [
         start.select(*INSTRUMENT, "chunk", F.lit(R.START).alias("kind"), F.lit(-1).alias("msg_id"),
