@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bookline import schemas
@@ -39,6 +40,22 @@ def test_table_life_cycle(spark, data_root):
     assert tables.read("trades").count() == rows.count()
 
 
+def test_files_hold_disjoint_key_ranges(spark, data_root):
+    feed = read_feed(spark, f"{data_root}/sf0.01/feed_msgs.parquet")
+    # Spread over several tasks, as rows coming out of a shuffle would be.
+    rows = RT.ingest_stamp(N.trade_events(feed)).repartition(4)
+    tables = LandedTables(spark, tempfile.mkdtemp(prefix="tables-"), prefix="t_layout")
+    tables.replace("trades", rows)
+    key = F.struct("event_date", "exchange", "symbol", "event_ts")
+    files = (tables.read("trades").groupBy(F.input_file_name().alias("file"))
+             .agg(F.min(key).alias("lo"), F.max(key).alias("hi")))
+    w = Window.orderBy("lo")
+    overlaps = files.select("lo", F.lag("hi").over(w).alias("prev_hi")).filter(
+        F.col("prev_hi") > F.col("lo"))
+    assert files.count() > 1
+    assert overlaps.count() == 0
+
+
 def test_day_filter_prunes_partitions(spark, data_root):
     feed = read_feed(spark, f"{data_root}/sf0.001/feed_msgs.parquet")
     tables = LandedTables(spark, tempfile.mkdtemp(prefix="tables-"), prefix="t_prune")
