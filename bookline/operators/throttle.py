@@ -23,7 +23,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bookline.functions import INSTRUMENT, instrument_join
 
@@ -145,28 +144,3 @@ def throttle(candidates: DataFrame, interval_us: int = DEFAULT_INTERVAL_US) -> D
     out_schema = candidates.schema
     return chosen.groupBy(*INSTRUMENT, "chunk").applyInPandas(
         lambda p: emit_chunk(p, interval_us)[out_schema.fieldNames()], out_schema)
-
-
-def throttle_reference(times: list[int], interval_us: int = DEFAULT_INTERVAL_US) -> list[int]:
-    """Sequential statement of the rule, over one instrument's candidate times in msg_id order.
-
-    Returns the indices kept. Used by the live stream, where messages arrive one batch at a time.
-    """
-    kept, last = [], None
-    for i, t in enumerate(times):
-        if last is None or t - last >= interval_us:
-            kept.append(i)
-            last = t
-    return kept
-
-
-def sample_times(ts: pd.Series) -> pd.Series:
-    """Mask of kept entries for a series of receipt times already in msg_id order."""
-    idx = throttle_reference(ts.astype("int64").tolist())
-    mask = np.zeros(len(ts), dtype=bool)
-    mask[idx] = True
-    return pd.Series(mask, index=ts.index)
-
-
-def with_receipt_ts(kept: DataFrame) -> DataFrame:
-    return kept.select("msg_id", *INSTRUMENT, F.timestamp_micros("receipt_us").alias("receipt_ts"))

@@ -28,12 +28,6 @@ def work_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     return f"{path}/run-{uuid.uuid4().hex[:12]}" if fresh else path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext's reliable checkpoints at the shared folder when not yet set."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/bookline/_rdd_checkpoints")
-
-
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
