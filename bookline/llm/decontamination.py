@@ -143,6 +143,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.share")
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without those that hold a benchmark passage. Rows without a doc_id can't be told apart, so
+    each is judged by its text."""
+    named = docs.where("doc_id is not null").join(find_leaks(docs, benchmark).select("doc_id"), "doc_id", "left_anti")
+    nameless = docs.where("doc_id is null")
+    key = F.xxhash64("text").alias("doc_id")
+    leaked = find_leaks(nameless.select(key, "text"), benchmark).select(F.col("doc_id").alias("_key"))
+    clean = nameless.join(leaked, F.xxhash64("text") == F.col("_key"), "left_anti")
+    return named.select(docs.columns).unionByName(clean)
+
+
 def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

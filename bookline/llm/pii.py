@@ -108,15 +108,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace every span in ``text`` by its kind in brackets; overlapping spans become one mask.
 
-    A NULL text stays NULL and columns other than ``text`` stay as they are.
+    A NULL text stays NULL; ``n_chars``, if there, follows the new text, and other columns stay as they are.
     """
-    found = find_personal_data(docs)
+    found = find_personal_data(docs.select(F.struct(*docs.columns).alias("_row"), "text"))
     masked = F.expr(
         "if(size(spans) = 0, text, aggregate(array_sort(transform(spans, s -> struct(s.start as start,"
         " s.end as end, s.kind as kind))), struct(0 as at, '' as out), (a, s) -> struct("
         "greatest(a.at, s.end) as at, if(s.start < a.at, a.out, concat(a.out, substr(text, a.at + 1,"
         " s.start - a.at), '[', upper(s.kind), ']')) as out), a -> concat(a.out, substr(text, a.at + 1))))")
-    return found.withColumn("text", masked).drop("spans")
+    found = found.select("_row", masked.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*(new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,6 +122,14 @@ def judge_documents(docs: DataFrame, frequent: DataFrame, min_kept_share: float
     return judged.drop("_text", "_words", "_lines", "_frequent", "_grams", "_ordered", "_places")
 
 
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """The documents that pass, without frequent lines; ``n_chars``, if there, follows the new text."""
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "source", "text")
+    judged = judge_documents(rows, frequent_lines(docs)).where("kept")
+    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return judged.select(*(new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
