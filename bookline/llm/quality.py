@@ -27,6 +27,8 @@ MIN_KEPT_SHARE = 0.3
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_frequent_words")
+
 _SPACE = r"[ \\t-\\r]+"
 
 
@@ -119,7 +121,10 @@ def judge_documents(docs: DataFrame, frequent: DataFrame, min_kept_share: float
               .withColumn("clean_text", F.expr(
                   r"if(n_frequent_words = 0, _text, array_join(filter(split(_text, '\\n'),"
                   f" l -> not array_contains(_frequent, {_line_key('l')})), '\\n'))")))
-    return judged.drop("_text", "_words", "_lines", "_frequent", "_grams", "_ordered", "_places")
+    # A filter on the verdict must not be pushed below this point, where it would be worked out again for
+    # every word; it can't pass the generator.
+    counts = F.struct(*COUNTS, "base_failed", "kept", "clean_text")
+    return judged.select(*docs.columns, F.inline(F.array(counts)))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
@@ -133,6 +138,4 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return judge_documents(docs, frequent_lines(docs)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "n_frequent_words", "base_failed", "kept")
+    return judge_documents(docs, frequent_lines(docs)).select("doc_id", *COUNTS, "base_failed", "kept")
