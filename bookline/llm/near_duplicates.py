@@ -7,8 +7,8 @@ in memory. Documents that agree in a whole band of coordinates are candidates; a
 if its full sets have a Jaccard similarity of at least 0.75.
 
 Copies with equal sets become one node before anything is compared. In each band bucket, documents are first
-compared with one hub, and afterwards only with those that are still in another component, so a group of
-copies isn't expanded into all its pairs.
+compared with a hub, then with a second one, and afterwards only with those that are still in another
+component, so a group of copies isn't expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -107,6 +107,14 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         100 * shared >= MIN_PERCENT * (F.size("in_a") + F.size("in_b") - shared)).select("a", "b")
 
 
+def _placed(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The bucket rows with the component that each node belongs to so far."""
+    if groups is None:
+        return buckets.withColumn("component", F.col("node"))
+    return materialize(buckets.join(groups, "node", "left").select(
+        "band", "node", "n_shingles", F.coalesce("component", "node").alias("component")), "placed")
+
+
 def find_components(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id and kept.
 
@@ -120,29 +128,31 @@ def find_components(docs: DataFrame) -> DataFrame:
     nodes = materialize(usable.groupBy(*key).agg(F.min("doc_id").alias("node")), "sets")
     bands = usable.join(nodes.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi").select(
         F.col("doc_id").alias("node"), "n_shingles", F.explode("bands").alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    buckets = materialize(bands.join(hubs, "band").distinct(), "buckets")
+    shared = bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("band")
+    buckets = materialize(bands.join(shared, "band", "left_semi").distinct(), "buckets")
+    sets = _sets_of(docs, buckets.select("node").distinct())
 
     alike = f"least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {MIN_PERCENT}"  # smaller sets can't be similar enough
-    sizes = buckets.groupBy("node").agg(F.max("n_shingles").alias("n"))
-    sets = _sets_of(docs, sizes.select("node"))
-    size_a = sizes.select(F.col("node").alias("a"), F.col("n").alias("n_a"))
-    to_hub = buckets.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"),
-                                                 F.col("n_shingles").alias("n_b")).distinct()
-    links = materialize(_linked(to_hub.join(size_a, "a").where(alike).select("a", "b"), sets), "links")
-    groups = connected_components(links)
-
-    # Whatever shares a bucket but not yet a component is compared too, so no link between components is lost.
-    placed = materialize(buckets.join(groups, "node", "left").select(
-        "band", "node", "n_shingles", "hub", F.coalesce("component", "node").alias("component")), "placed")
+    links = groups = None
+    # First one hub for all bands of a group; then another in each band, for what that hub didn't reach.
+    for order in (F.col("node"), F.xxhash64("node", "band")):
+        placed = _placed(buckets, groups)
+        hubs = placed.groupBy("band").agg(F.min(F.struct(
+            order.alias("order"), F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), "component")).alias("hub"))
+        pairs = placed.join(hubs, "band").where("component <> hub.component").select(
+            "hub.a", "hub.n_a", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"))
+        found = materialize(_linked(pairs.where(alike).select("a", "b").distinct(), sets), "links")
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links)
+
+    # What shares a bucket but not yet a component is compared too, so no link between components is lost.
+    placed = _placed(buckets, groups)
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_rows = placed.join(split.select("band"), "band", "left_semi")
-    left = open_rows.select("band", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_a"))
-    right = open_rows.select("band", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("of_b"),
-                             "hub")
-    rest = left.join(right, "band").where("of_a < of_b and a <> hub and b <> hub").where(alike).select("a", "b").distinct()
-    more = _linked(rest, sets)
-    groups = connected_components(links.unionByName(more))
+    left, right = (open_rows.select("band", F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"),
+                                    F.col("component").alias(f"of_{x}")) for x in "ab")
+    rest = left.join(right, "band").where("of_a < of_b").where(alike).select("a", "b").distinct()
+    groups = connected_components(links.unionByName(_linked(rest, sets)))
 
     named = nodes.join(groups, "node", "left").select(*key, F.coalesce("component", "node").alias("component"))
     joined = signed.drop("bands").join(named, key, "left")
