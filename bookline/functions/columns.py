@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Columns naming an instrument: exchange lower-cased, and symbol (NULL is a value of its own).
 INSTRUMENT = ["exchange", "symbol"]
 
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -54,9 +56,9 @@ def lower_exchange(col: Column | str = "exchange") -> Column:
 
 
 def parse_double(col: Column | str) -> Column:
-    """Decimal text to double; text that is not a number gives NULL instead of failing the job."""
+    """Decimal text to double; any other text gives NULL, also such as the cast would read (12d, NaN)."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("double")
+    return F.when(c.rlike(_DECIMAL), c.try_cast("double"))
 
 
 def instrument_join(left: DataFrame, right: DataFrame, how: str = "inner",

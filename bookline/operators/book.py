@@ -87,29 +87,40 @@ def book_at_end(msgs: DataFrame) -> DataFrame:
 
 
 def assign_chunks(msgs: DataFrame, chunk_messages: int) -> DataFrame:
-    """Cut each instrument's messages into chunks of about ``chunk_messages`` messages.
+    """Cut each instrument's messages into chunks of ``chunk_messages`` to twice as many messages.
 
-    msg_id is an arrival number shared by all instruments, so each instrument gets its own chunk
-    width in msg_id units from its message count and msg_id span. Chunk numbers are then nearly
-    dense, and no chunk holds more than ``width`` messages even in a burst. Adds ``chunk`` and the
-    instrument's ``lo``, ``width`` and ``last_chunk``.
+    Messages are counted per instrument and fixed range of msg_id, and a running sum over this small
+    table numbers the chunks. A range holds at most ``chunk_messages`` distinct messages, so a burst is
+    cut like any other stretch. Adds ``cell`` (the range), ``width`` (its size), ``chunk`` and the
+    instrument's ``last_chunk``.
     """
-    stats = msgs.groupBy(*INSTRUMENT).agg(
-        F.min("msg_id").alias("lo"), F.max("msg_id").alias("hi"), F.count(F.lit(1)).alias("n"))
-    width = F.greatest(
-        F.lit(1).cast("long"),
-        F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(float(chunk_messages)) / F.col("n"))
-        .cast("long"))
-    stats = stats.select(*INSTRUMENT, "lo", "hi", width.alias("width")).select(
-        *INSTRUMENT, "lo", "width",
-        ((F.col("hi") - F.col("lo")) / F.col("width")).cast("long").alias("last_chunk"))
-    j = instrument_join(msgs, broadcast_if_small(stats), "inner")
-    return j.withColumn("chunk", _chunk_of("msg_id"))
+    ranged = msgs.withColumn("width", F.lit(chunk_messages).cast("long")).withColumn("cell", _cell_of("msg_id"))
+    counts = ranged.groupBy(*INSTRUMENT, "cell").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy(*INSTRUMENT).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    chunk = F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / F.lit(chunk_messages)).cast("long")
+    numbered = counts.select(*INSTRUMENT, "cell", chunk.alias("chunk"))
+    numbered = numbered.withColumn("last_chunk", F.max("chunk").over(Window.partitionBy(*INSTRUMENT)))
+    return instrument_join(ranged, broadcast_if_small(numbered), "inner", extra=["cell"])
 
 
-def _chunk_of(msg_id: str):
-    raw = F.floor((F.col(msg_id) - F.col("lo")) / F.col("width")).cast("long")
-    return F.least(F.greatest(raw, F.lit(0).cast("long")), F.col("last_chunk"))
+def _cell_of(msg_id: str):
+    return F.floor(F.col(msg_id) / F.col("width")).cast("long")
+
+
+def locate_chunks(prepared: DataFrame, probes: DataFrame) -> DataFrame:
+    """The chunk in which other messages (exchange, symbol, msg_id) of the same instruments fall.
+
+    A range without L2 messages belongs to the chunk before it, or to the first.
+    """
+    placed = instrument_join(probes.select(*INSTRUMENT, "msg_id"), broadcast_if_small(chunk_stats(prepared)),
+                             "inner").withColumn("cell", _cell_of("msg_id"))
+    cells = prepared.select(*INSTRUMENT, "cell", "chunk").unionByName(
+        placed.select(*INSTRUMENT, "cell", F.lit(None).cast("long").alias("chunk")))
+    upto = Window.partitionBy(*INSTRUMENT).orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
+    filled = cells.groupBy(*INSTRUMENT, "cell").agg(F.max("chunk").alias("chunk")).select(
+        *INSTRUMENT, "cell", F.coalesce(F.max("chunk").over(upto), F.lit(0)).alias("chunk"))
+    return instrument_join(placed.select(*INSTRUMENT, "cell", "msg_id"), filled, "inner", extra=["cell"]).select(
+        *INSTRUMENT, "msg_id", "chunk")
 
 
 def prepare(msgs: DataFrame, chunk_messages: int = DEFAULT_CHUNK_MESSAGES) -> DataFrame:
@@ -132,9 +143,9 @@ def prepare(msgs: DataFrame, chunk_messages: int = DEFAULT_CHUNK_MESSAGES) -> Da
 
 
 def chunk_stats(prepared: DataFrame) -> DataFrame:
-    """Per instrument: ``lo``, ``width`` and ``last_chunk`` of its chunking."""
+    """Per instrument: ``width`` and ``last_chunk`` of its chunking."""
     return prepared.groupBy(*INSTRUMENT).agg(
-        F.first("lo").alias("lo"), F.first("width").alias("width"),
+        F.first("width").alias("width"),
         F.first("last_chunk").alias("last_chunk"))
 
 
@@ -154,7 +165,8 @@ def chunk_info(prepared: DataFrame, active: DataFrame) -> DataFrame:
         F.max("msg_id").alias("max_msg_id"))
     info = instrument_join(chunks, per_chunk, "left", extra=["chunk"])
     info = instrument_join(info, active.withColumn("active", F.lit(True)), "left", extra=["chunk"])
-    after = Window.partitionBy(*INSTRUMENT).orderBy("chunk").rowsBetween(1, Window.unboundedFollowing)
+    # A frame that grows from the start is kept up row by row; one that shrinks is worked out anew.
+    after = Window.partitionBy(*INSTRUMENT).orderBy(F.desc("chunk")).rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(*INSTRUMENT).orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     return info.select(
@@ -231,9 +243,7 @@ def replay_rows(msgs: DataFrame, chunk_messages: int = DEFAULT_CHUNK_MESSAGES,
     active = prepared.select(*INSTRUMENT, "chunk")
     probes_c = None
     if probes is not None:
-        stats = broadcast_if_small(chunk_stats(prepared))
-        probes_c = instrument_join(probes.select(*INSTRUMENT, "msg_id"), stats, "inner").select(
-            *INSTRUMENT, "msg_id", _chunk_of("msg_id").alias("chunk"))
+        probes_c = locate_chunks(prepared, probes)
         active = active.unionByName(probes_c.select(*INSTRUMENT, "chunk"))
     info = broadcast_if_small(chunk_info(prepared, active.distinct()))
     start = starting_books(upd_c, info)

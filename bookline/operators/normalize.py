@@ -97,7 +97,8 @@ def l2_messages(feed: DataFrame, dedup: bool = True) -> DataFrame:
         "msg_id", "exchange", "symbol", "timestamp", "receipt_timestamp", "delta", "bids", "asks",
         "sequence_number", "checksum")
     msgs = dedup_messages(raw) if dedup else raw
-    is_snap = F.coalesce(F.size("delta"), F.lit(0)) == 0
+    # size(NULL) is NULL or -1, depending on a session setting.
+    is_snap = F.col("delta").isNull() | (F.size("delta") == 0)
     receipt_us = epoch_to_micros("receipt_timestamp")
     ts_missing = F.col("timestamp").isNull() | (F.col("timestamp") == 0)
     return msgs.select(
@@ -113,11 +114,16 @@ def l2_messages(feed: DataFrame, dedup: bool = True) -> DataFrame:
         epoch_to_micros("timestamp").alias("event_us"),
         F.when(ts_missing, receipt_us).otherwise(epoch_to_micros("timestamp")).alias("book_event_us"),
         receipt_us.alias("receipt_us"),
-        F.when(is_snap, F.coalesce(F.size("bids"), F.lit(0)) + F.coalesce(F.size("asks"), F.lit(0)))
+        F.when(is_snap, _listed("bids") + _listed("asks"))
         .alias("listed_levels"),
     )
 
 
+def _listed(side: str) -> Column:
+    """Number of levels of one side, 0 for NULL whatever the session settings."""
+    return F.when(F.col(side).isNull(), 0).otherwise(F.size(side))
+
+
 def delta_levels(msgs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per level listed in a delta message, in map order then list order.
 

@@ -123,5 +123,11 @@ def json_decode(text: DataFrame, schema: T.StructType, value: str = "value",
 
 
 def json_is_object(value: Column) -> Column:
-    """True when the text is a valid JSON object (NULL, cut-short or non-object text is not)."""
-    return F.json_object_keys(value).isNotNull()
+    """True when the whole text is one valid JSON object; NULL, cut-short and other text is not.
+
+    The JSON functions stop reading after the first value. Inside a list and inside an object, text
+    after it breaks one or the other.
+    """
+    return (F.json_object_keys(value).isNotNull()
+            & F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull()
+            & F.try_parse_json(F.concat(F.lit('{"value":'), value, F.lit("}"))).isNotNull())

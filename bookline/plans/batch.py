@@ -419,7 +419,7 @@ def table_reset(spark, data_dir, kinds: tuple[str, ...] = schemas.KINDS):
 def partitioned_write(spark, data_dir):
     """Append the L2 rows to the l2 landed table; rows written per day and instrument."""
     rows = materialize(with_event_date(l2_events(spark, data_dir)))
-    tables = LandedTables(spark, f"{work_dir(spark, 'partitioned_write', fresh=True)}/tables",
+    tables = LandedTables(spark, f"{work_dir(spark, 'partitioned_write')}/tables",
                           prefix="partitioned_write")
     tables.append("l2", RT.ingest_stamp(rows))
     return (rows.groupBy("event_date", *INSTRUMENT).agg(F.count(F.lit(1)).alias("rows")))

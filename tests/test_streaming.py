@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import os
 import shutil
 import tempfile
 
@@ -40,6 +41,13 @@ def feed_parts(data_root):
     return src
 
 
+def _arrive(files: list[str], folder: str, first: int) -> None:
+    """Copy files so that they arrive one after another: streams take files by modification time."""
+    for i, f in enumerate(files):
+        name = shutil.copy(f, folder)
+        os.utime(name, (1_700_000_000 + first + i, 1_700_000_000 + first + i))
+
+
 def same_rows(a, b) -> bool:
     """Equal as multisets of rows."""
     return sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
@@ -55,11 +63,9 @@ def test_live_book_equals_batch_across_restart(spark, feed_parts, small_feed):
     # First run sees two of four files, one per micro-batch; the restart sees the rest.
     staged = tempfile.mkdtemp(prefix="feed-staged-")
     files = sorted(glob.glob(f"{feed_parts}/*.parquet"))
-    for f in files[:2]:
-        shutil.copy(f, staged)
+    _arrive(files[:2], staged, 0)
     jobs.run_live_book(spark, staged, root, max_files=1)
-    for f in files[2:]:
-        shutil.copy(f, staged)
+    _arrive(files[2:], staged, 2)
     jobs.run_live_book(spark, staged, root, max_files=1)
 
     msgs = B.prepare(N.l2_messages(small_feed))
