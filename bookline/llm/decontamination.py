@@ -74,10 +74,12 @@ def _stretches(docs: DataFrame, bitmap: np.ndarray, masks: list[int]) -> DataFra
                     at = np.flatnonzero(bitmap[seeds >> np.uint64(64 - _FILTER_BITS)])
                     whole = np.searchsorted(first, at, "right") == np.searchsorted(first, at + all_masks[i][-1], "right")
                     hits += zip(at[whole].tolist(), seeds[at[whole]].view(np.int64).tolist(), strict=True)
+                if not hits:
+                    continue
                 hits.sort()
                 groups = np.flatnonzero(np.diff([at for at, _ in hits], prepend=-MAX_WINDOW * 9) > MAX_WINDOW)
                 docs_of = np.searchsorted(first, [at for at, _ in hits], "right") - 1
-                groups = np.union1d(groups, np.flatnonzero(np.diff(docs_of, prepend=-1))) if hits else groups
+                groups = np.union1d(groups, np.flatnonzero(np.diff(docs_of, prepend=-1)))
                 for a, b in zip(groups.tolist(), [*groups[1:].tolist(), len(hits)], strict=True):
                     doc = int(docs_of[a])
                     start = max(int(first[doc]), hits[a][0] - MAX_WINDOW)

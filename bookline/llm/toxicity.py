@@ -21,7 +21,7 @@ from bookline.llm.tables import map_batches, read_table
 MAX_TRAINING_DOCUMENTS = 8000
 # Words in fewer training documents than this get no rate.
 MIN_DOCUMENTS = 5
-# Weight of the pull towards zero, in documents without the offence.
+# Pull of the rates towards zero, in documents without the offence.
 PULL = 2.0
 # Rates below this are dropped, so that long clean documents don't add up to an offence.
 MIN_RATE = 0.2
@@ -34,8 +34,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 def fit_rates(texts: list[str], labels: np.ndarray) -> tuple[dict[str, float], float]:
     """Word rates and leak from texts and 0/1 labels. Repeated texts count once.
 
-    Each round multiplies every rate by the offending documents it explains over the documents in which
-    it stays without effect, which keeps rates positive and raises the likelihood. Without both labels
+    Fitted by expectation-maximisation: a rate becomes the offences expected of its word, given the labels,
+    per document that holds it, which never lowers the likelihood. Without both labels
     there are no rates, and the leak is the share of label 1.
     """
     unique = {}
@@ -57,12 +57,11 @@ def fit_rates(texts: list[str], labels: np.ndarray) -> tuple[dict[str, float], f
     keep = usable[w]
     w, d = w[keep], d[keep]
     rate, leak = np.where(usable, 0.5, 0.0), share
-    clean = np.bincount(w, ~y[d], minlength=len(names)) + PULL
     for _ in range(_ROUNDS):
         total = leak + np.bincount(d, rate[w], minlength=len(y))
-        pull = np.where(y, 1 / np.expm1(np.maximum(total, 1e-9)), 0)
-        rate *= np.bincount(w, pull[d], minlength=len(names)) / clean
-        leak *= pull.sum() / (~y).sum()
+        expected = np.where(y, -1 / np.expm1(-np.maximum(total, 1e-9)), 0)
+        rate *= np.bincount(w, expected[d], minlength=len(names)) / (n + PULL)
+        leak *= expected.sum() / len(y)
     return {name: float(rate[i]) for name, i in names.items() if rate[i] >= MIN_RATE}, float(leak)
 
 
