@@ -8,7 +8,8 @@ if its full sets have a Jaccard similarity of at least 0.75.
 
 Copies with equal sets become one node before anything is compared. In each band bucket, documents are first
 compared with a hub, then with a second one, and afterwards only with those that are still in another
-component, so a group of copies isn't expanded into all its pairs.
+component, so a group of copies isn't expanded into all its pairs. A short bitmap of each set rules out most of
+those that are not similar enough: two sets differ in at least as many shingles as their bitmaps do in bits.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ MIN_PERCENT = 75
 # A pair at the limit is missed with probability (1 - 0.75**6)**48, about 1 in 12,000.
 BANDS, BAND_ROWS = 48, 6
 _PLACES = 1 << 18
+# 64-bit words in the bitmap of a set.
+_MARKS = 16
 
 
 @lru_cache(maxsize=1)
@@ -87,15 +90,24 @@ def _signatures(docs: DataFrame) -> DataFrame:
                        "doc_id long, n_shingles long, key long, more_key long, bands array<long>")
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """_MARKS words with one bit set for each shingle; several may share a bit."""
+    marked = np.zeros(64 * _MARKS, bool)
+    marked[shingles % np.uint64(64 * _MARKS)] = True
+    return np.packbits(marked).view(np.int64)
+
+
 def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """node, shingles of the documents named by ``nodes``."""
+    """node, shingles, marks (the bitmap) of the documents named by ``nodes``."""
 
     def collect(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [s.view(np.int64) for _, s in _shingle_sets(batch.column("text"))]
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+        sets = [s for _, s in _shingle_sets(batch.column("text"))]
+        columns = [[s.view(np.int64) for s in sets], [_bitmap(s) for s in sets]]
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), *(pa.array(c, pa.list_(pa.int64())) for c in columns)], ["node", "shingles", "marks"])
 
     chosen = docs.select("doc_id", "text").join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
-    return materialize(map_batches(chosen, collect, "node long, shingles array<long>"), "shingle-sets")
+    return materialize(map_batches(chosen, collect, "node long, shingles array<long>, marks array<long>"), "shingle-sets")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -148,10 +160,12 @@ def find_components(docs: DataFrame) -> DataFrame:
     # What shares a bucket but not yet a component is compared too, so no link between components is lost.
     placed = _placed(buckets, groups)
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = placed.join(split.select("band"), "band", "left_semi")
+    open_rows = placed.join(split.select("band"), "band", "left_semi").join(sets.select("node", "marks"), "node")
     left, right = (open_rows.select("band", F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"),
-                                    F.col("component").alias(f"of_{x}")) for x in "ab")
-    rest = left.join(right, "band").where("of_a < of_b").where(alike).select("a", "b").distinct()
+                                    F.col("marks").alias(f"marks_{x}"), F.col("component").alias(f"of_{x}")) for x in "ab")
+    differing = " + ".join(f"bit_count(marks_a[{i}] ^ marks_b[{i}])" for i in range(_MARKS))
+    possible = f"(100 + {MIN_PERCENT}) * (n_a + n_b - ({differing})) >= 2 * {MIN_PERCENT} * (n_a + n_b)"
+    rest = left.join(right, "band").where("of_a < of_b").where(alike).where(possible).select("a", "b").distinct()
     groups = connected_components(links.unionByName(_linked(rest, sets)))
 
     named = nodes.join(groups, "node", "left").select(*key, F.coalesce("component", "node").alias("component"))
