@@ -4,8 +4,8 @@ Fixed masks over a window of words say which places count and which are ignored,
 ignored place leaves the hash as it is. Hashes of benchmark windows and of document windows are joined, and
 around each hit the aligned words of item and document are compared.
 
-Documents are read once. A bitmap of fixed size, whatever the size of the benchmark, drops the windows that
-can't match before anything is shuffled; what is left are the stretches around hits.
+Documents are read once. A Bloom filter of fixed size, whatever the size of the benchmark, drops the windows
+that can't match before anything is shuffled; what is left are the stretches around hits.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ MIN_ITEM_WORDS = 5
 MIN_SHARE = 0.75
 MAX_WINDOW = 50
 _SPAN = 1 + max(map(max, MASKS))
-_FILTER_BITS = 22
+# The filter has 2**_FILTER_BITS bits (4 MB), and each hash sets two of them.
+_FILTER_BITS = 25
+_FILTER_SHIFTS = (64 - _FILTER_BITS, 64 - 2 * _FILTER_BITS)
 
 
 def _all_masks() -> list[tuple[int, ...]]:
@@ -58,8 +60,27 @@ def _benchmark_words(benchmark: DataFrame) -> DataFrame:
                        "item_id long, words array<long>, seeds array<struct<seed: long, place: long>>")
 
 
-def _stretches(docs: DataFrame, bitmap: np.ndarray, masks: list[int]) -> DataFrame:
-    """Parts of documents around windows that the bitmap lets pass: doc_id, first word, words and hits."""
+def _seed_filter(seeds: DataFrame) -> np.ndarray:
+    """The filter over the column ``seed``, as 64-bit words that Spark combines."""
+    bits = F.explode(F.array(*(F.shiftrightunsigned("seed", n).bitwiseAND((1 << _FILTER_BITS) - 1) for n in _FILTER_SHIFTS)))
+    words = seeds.select(bits.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas()
+    out = np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
+    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    return out
+
+
+def _may_match(seeds: np.ndarray, seed_filter: np.ndarray) -> np.ndarray:
+    """Places of the seeds that the filter lets pass."""
+    at = np.arange(len(seeds))
+    for n in _FILTER_SHIFTS:
+        bits = (seeds[at] >> np.uint64(n)) & np.uint64((1 << _FILTER_BITS) - 1)
+        at = at[(seed_filter[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)]
+    return at
+
+
+def _stretches(docs: DataFrame, seed_filter: np.ndarray, masks: list[int]) -> DataFrame:
+    """Parts of documents around windows that the filter lets pass: doc_id, first word, words and hits."""
     all_masks = _all_masks()
     kind = pa.list_(pa.struct([("seed", pa.int64()), ("place", pa.int64())]))
 
@@ -71,7 +92,7 @@ def _stretches(docs: DataFrame, bitmap: np.ndarray, masks: list[int]) -> DataFra
                 hits = []
                 for i in masks:
                     seeds = window_hashes(words, all_masks[i], i)
-                    at = np.flatnonzero(bitmap[seeds >> np.uint64(64 - _FILTER_BITS)])
+                    at = _may_match(seeds, seed_filter)
                     whole = np.searchsorted(first, at, "right") == np.searchsorted(first, at + all_masks[i][-1], "right")
                     hits += zip(at[whole].tolist(), seeds[at[whole]].view(np.int64).tolist(), strict=True)
                 if not hits:
@@ -127,13 +148,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = materialize(_benchmark_words(benchmark), "benchmark-words")
     seeds = items.select("item_id", F.explode("seeds").alias("hit")).select("item_id", "hit.*")
-    # At most 2**_FILTER_BITS numbers, however large the benchmark.
-    used = seeds.select(F.shiftrightunsigned("seed", 64 - _FILTER_BITS).alias("bit")).distinct().toPandas()
-    bitmap = np.zeros(1 << _FILTER_BITS, bool)
-    bitmap[used["bit"].to_numpy(np.int64)] = True
     short = {r.n for r in items.select(F.size("words").alias("n")).where(F.col("n") < _SPAN).distinct().collect()}
     masks = [i for i, m in enumerate(_all_masks()) if i < len(MASKS) or len(m) in short]
-    stretches = materialize(_stretches(docs, bitmap, masks), "benchmark-hits").withColumn(
+    stretches = materialize(_stretches(docs, _seed_filter(seeds), masks), "benchmark-hits").withColumn(
         "stretch", F.xxhash64("doc_id", "start", "words"))
     hits = stretches.select("stretch", F.explode("hits").alias("hit")).select("stretch", "hit.seed", "hit.place")
     aligned = hits.join(seeds.withColumnRenamed("place", "item_place"), "seed").select(
