@@ -118,8 +118,24 @@ def json_decode(text: DataFrame, schema: T.StructType, value: str = "value",
 
     Only values that are JSON objects are parsed; the rest give no row (see ``json_is_object``).
     """
-    parsed = F.from_json(F.col(value), schema, JSON_READ_OPTIONS).alias("j")
-    return text.filter(json_is_object(F.col(value))).select(*keep, parsed).select(*keep, "j.*")
+    return with_members(text.filter(json_is_object(F.col(value))), schema, value).select(*keep, "j.*")
+
+
+def with_members(rows: DataFrame, schema: T.StructType, value: str = "value") -> DataFrame:
+    """Add ``j``, the members of the JSON object in ``value`` by ``schema``; all NULL if it is no object."""
+    read = rows.select("*", F.from_json(F.col(value), schema, JSON_READ_OPTIONS).alias("j"),
+                       F.try_parse_json(F.col(value)).alias("members"))
+    return read.select(*rows.columns, F.struct(*(_typed_member(f).alias(f.name) for f in schema.fields)).alias("j"))
+
+
+def _typed_member(field: T.StructField) -> Column:
+    """A member read as its column's type; text and times have to be JSON strings, all else must not be.
+
+    Reading alone would turn a number into text or a time, and the text NaN into a number.
+    """
+    kind = F.schema_of_variant(F.try_variant_get("members", f"$.{field.name}", "variant"))
+    is_text = isinstance(field.dataType, (T.StringType, T.TimestampType))
+    return F.when((kind == "STRING") == F.lit(is_text), F.col("j")[field.name])
 
 
 def json_is_object(value: Column) -> Column:

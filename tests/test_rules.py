@@ -237,3 +237,20 @@ def test_json_roundtrip_exact(spark):
     assert '"symbol":null' in value and "2026-11-02T06:00:04.433001+00:00" in value
     back = RT.json_decode(text, schemas.TABLES["trades"], keep=("msg_id",)).select(*rows.columns)
     assert back.collect() == rows.collect()
+
+
+def test_json_members_of_the_wrong_type_are_null(spark):
+    from bookline import schemas
+    from bookline.operators.routing import json_decode
+
+    # Made-up messages: the first is right, the second has every member in another type.
+    right = ('{"exchange": "okx", "symbol": "A-B", "price": 1.5, "seq_id": 7, "is_snapshot": true, "checksum": "77",'
+             ' "event_ts": "2026-11-02T06:00:00+00:00"}')
+    wrong = ('{"exchange": {"a": 1}, "symbol": 5, "price": "NaN", "seq_id": "7", "is_snapshot": "true", "checksum": 77,'
+             ' "event_ts": 5}')
+    names = ["exchange", "symbol", "price", "seq_id", "is_snapshot", "checksum", "event_ts"]
+    rows = spark.createDataFrame([(1, right), (2, wrong), (3, right + " more")], "id int, value string")
+    found = {r.id: r for r in json_decode(rows, schemas.TABLES["l2"], keep=("id",)).collect()}
+    assert set(found) == {1, 2}
+    assert all(found[1][n] is not None for n in names)
+    assert all(found[2][n] is None for n in names)
