@@ -19,7 +19,7 @@ Two shapes of question are asked of the book:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -226,9 +226,11 @@ def _conform(df: DataFrame) -> DataFrame:
 
 
 def replay_rows(msgs: DataFrame, chunk_messages: int = DEFAULT_CHUNK_MESSAGES,
-                probes: DataFrame | None = None) -> DataFrame:
+                probes: DataFrame | None = None, wanted: Column | None = None) -> DataFrame:
     """All rows a chunked replay needs, tagged with instrument and chunk (REPLAY_SCHEMA).
 
+    With ``wanted``, a condition on messages, only chunks that hold such a message are replayed.
+
     ``probes`` (exchange, symbol, msg_id) are non-L2 messages, such as trades, at which the book is
     to be reported; they join the chunk their msg_id falls in.
     """
@@ -240,13 +242,17 @@ def replay_rows(msgs: DataFrame, chunk_messages: int = DEFAULT_CHUNK_MESSAGES,
     delta_lv = delta_levels(prepared, carry=("chunk",)).select(*level_cols)
     upd_c = snap_lv.unionByName(delta_lv)
 
-    active = prepared.select(*INSTRUMENT, "chunk")
+    active = (prepared if wanted is None else prepared.filter(wanted)).select(*INSTRUMENT, "chunk")
     probes_c = None
     if probes is not None:
         probes_c = locate_chunks(prepared, probes)
         active = active.unionByName(probes_c.select(*INSTRUMENT, "chunk"))
     info = broadcast_if_small(chunk_info(prepared, active.distinct()))
     start = starting_books(upd_c, info)
+    if wanted is not None:
+        chosen = info.filter("active").select(*INSTRUMENT, "chunk")
+        prepared, snap_lv, delta_lv = (instrument_join(rows, chosen, "left_semi", extra=["chunk"])
+                                       for rows in (prepared, snap_lv, delta_lv))
 
     parts = [
         start.select(*INSTRUMENT, "chunk", F.lit(R.START).alias("kind"), F.lit(-1).alias("msg_id"),
@@ -307,9 +313,10 @@ def top_levels_per_message(msgs: DataFrame, n: int = 5,
 
 
 def depth_filtered_deltas(msgs: DataFrame, depth: int = 30,
-                          chunk_messages: int = DEFAULT_CHUNK_MESSAGES) -> DataFrame:
-    """Delta levels kept by the depth filter, as l2 rows."""
-    rows = replay_rows(msgs, chunk_messages)
+                          chunk_messages: int = DEFAULT_CHUNK_MESSAGES,
+                          wanted: Column | None = None) -> DataFrame:
+    """Delta levels kept by the depth filter, as l2 rows; ``wanted`` as in ``replay_rows``."""
+    rows = replay_rows(msgs, chunk_messages, wanted=wanted)
     kept = _grouped(rows, lambda p: R.depth_filtered_levels(p, depth), FILTERED_SCHEMA)
     return kept.select(
         "msg_id", *INSTRUMENT, "side", "price", "amount", "checksum", "seq_id",

@@ -7,6 +7,8 @@ column arithmetic that stays in the JVM.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from bookline.functions import INSTRUMENT, instrument_join
 from bookline.operators import book as B
 from bookline.operators.normalize import DEFAULT_DEPTH, delta_rows_of, snapshot_rows_of, trade_events
 from bookline.operators.throttle import DEFAULT_INTERVAL_US, throttle
+from bookline.session import materialize
 
 # Levels per side summed by the depth imbalance.
 DEFAULT_IMBALANCE_LEVELS = 5
@@ -102,16 +105,43 @@ def l2_events(msgs: DataFrame, depth: int = DEFAULT_DEPTH,
     return snaps.unionByName(depth_filter(msgs, depth, chunk_messages))
 
 
+def recent_l2_events(msgs: DataFrame, as_of: dt.datetime | None, lookback: dt.timedelta,
+                     column: str = "receipt_ts", depth: int = DEFAULT_DEPTH,
+                     chunk_messages: int = B.DEFAULT_CHUNK_MESSAGES) -> DataFrame:
+    """L2 table rows from which those newer than ``as_of - lookback`` by ``column`` can be picked.
+
+    Only the parts of the book's history that can hold such rows are replayed. Without ``as_of``, which
+    then is the table's latest receipt, that part starts from the latest row known without a replay: the
+    depth filter keeps all removals, and snapshots don't pass through it. The latest row is in the result.
+    """
+    msgs = B.prepare(msgs, chunk_messages)
+    snaps = snapshot_rows_of(msgs, depth).select(*schemas.L2_COLUMNS)
+    known = as_of
+    if known is None:
+        removals = delta_rows_of(msgs).filter(F.col("amount") <= 0)
+        known = snaps.select("receipt_ts").unionByName(removals.select("receipt_ts")).agg(F.max("receipt_ts")).first()[0]
+    if known is None:
+        return l2_events(msgs, depth, chunk_messages)
+
+    def recent(receipt_ts: Column, time: Column) -> Column:
+        newer = time > F.lit(known - lookback)
+        return newer if as_of is not None else newer | (receipt_ts >= F.lit(known))
+
+    wanted = recent(F.timestamp_micros("receipt_us"), F.timestamp_micros(column.replace("_ts", "_us")))
+    deltas = B.depth_filtered_deltas(msgs, depth, chunk_messages, wanted).select(*schemas.L2_COLUMNS)
+    return snaps.unionByName(deltas).filter(recent(F.col("receipt_ts"), F.col(column)))
+
+
 def l2_and_factor_events(msgs: DataFrame, depth: int = DEFAULT_DEPTH,
                          interval_us: int = DEFAULT_INTERVAL_US,
                          chunk_messages: int = B.DEFAULT_CHUNK_MESSAGES) -> tuple[DataFrame, DataFrame]:
-    """(L2 table rows, factors table rows) from a single replay of the book."""
+    """(L2 table rows, factors table rows) from a single replay of the book, and one run of the throttle."""
     msgs = B.prepare(msgs, chunk_messages)
     both = B.filtered_deltas_and_quotes(msgs, depth, DEFAULT_IMBALANCE_LEVELS, chunk_messages)
     l2 = snapshot_rows_of(msgs, depth).select(*schemas.L2_COLUMNS).unionByName(
         B.kept_deltas_of(both).select(*schemas.L2_COLUMNS))
     factors = factor_rows(throttle(B.quotes_of(both), interval_us)).select(*schemas.FACTOR_COLUMNS)
-    return l2, factors
+    return l2, materialize(factors, "factors")
 
 
 def trade_book_asof(feed: DataFrame, msgs: DataFrame,

@@ -168,9 +168,8 @@ def replay(pdf: pd.DataFrame, book: Book | None = None, emit=None) -> Book:
     return book
 
 
-def quotes_after_messages(pdf: pd.DataFrame, levels: int = 5) -> pd.DataFrame:
-    """Best bid and ask and top-``levels`` volumes after every message with a two-sided book."""
-    pdf = _sorted_slice(pdf)
+def _quotes(pdf: pd.DataFrame, levels: int):
+    """What to call after every message of a sorted slice, and what then gives the quotes it noted."""
     out: dict[str, list] = {c: [] for c in ("msg_id", "receipt_us", "book_event_us", "checksum",
                                             "best_bid", "best_ask", "bid_volume", "ask_volume")}
     msg = pdf["msg_id"].tolist()
@@ -190,10 +189,20 @@ def quotes_after_messages(pdf: pd.DataFrame, levels: int = 5) -> pd.DataFrame:
         out["bid_volume"].append(book.bids.volume(levels))
         out["ask_volume"].append(book.asks.volume(levels))
 
+    def result() -> pd.DataFrame:
+        return _with_keys(pdf, _typed(pd.DataFrame(out), ints=("msg_id", "receipt_us", "book_event_us"),
+                                      strings=("checksum",),
+                                      floats=("best_bid", "best_ask", "bid_volume", "ask_volume")))
+
+    return emit, result
+
+
+def quotes_after_messages(pdf: pd.DataFrame, levels: int = 5) -> pd.DataFrame:
+    """Best bid and ask and top-``levels`` volumes after every message with a two-sided book."""
+    pdf = _sorted_slice(pdf)
+    emit, result = _quotes(pdf, levels)
     replay(pdf, emit=emit)
-    return _with_keys(pdf, _typed(pd.DataFrame(out), ints=("msg_id", "receipt_us", "book_event_us"),
-                                  strings=("checksum",),
-                                  floats=("best_bid", "best_ask", "bid_volume", "ask_volume")))
+    return result()
 
 
 def top_levels_after_messages(pdf: pd.DataFrame, n: int = 5) -> pd.DataFrame:
@@ -216,13 +225,8 @@ def top_levels_after_messages(pdf: pd.DataFrame, n: int = 5) -> pd.DataFrame:
                                   floats=("price", "amount")))
 
 
-def depth_filtered_levels(pdf: pd.DataFrame, depth: int = 30) -> pd.DataFrame:
-    """Delta levels that survive the depth filter, with their message's fields.
-
-    A level with amount at or below 0 always passes; any other passes only if its price is among
-    the ``depth`` best of its side once the whole message is applied.
-    """
-    pdf = _sorted_slice(pdf)
+def _kept_levels(pdf: pd.DataFrame, depth: int):
+    """What to call after every message of a sorted slice, and what then gives the levels it kept."""
     kind = pdf["kind"].to_numpy()
     keep = np.zeros(len(pdf), dtype=bool)
     side_l = pdf["side"].tolist()
@@ -236,29 +240,51 @@ def depth_filtered_levels(pdf: pd.DataFrame, depth: int = 30) -> pd.DataFrame:
             amt = amount_l[r]
             keep[r] = not (amt > 0) or book.side(side_l[r]).within(price_l[r], depth)
 
+    def result() -> pd.DataFrame:
+        # Message fields travel on the message's first row; carry them to its levels.
+        fields = ["checksum", "seq_id", "event_us", "receipt_us"]
+        opener = np.where((kind == SNAPSHOT) | (kind == DELTA) | (kind == PROBE), np.arange(len(pdf)), -1)
+        opener = np.maximum.accumulate(opener) if len(opener) else opener
+        rows = np.flatnonzero(keep & (kind == DELTA_LEVEL))
+        src = opener[rows]
+        kept = pd.DataFrame({
+            "msg_id": pdf["msg_id"].to_numpy()[rows],
+            "side": np.where(pdf["side"].to_numpy()[rows] == BID, "bid", "ask"),
+            "price": pdf["price"].to_numpy()[rows],
+            "amount": pdf["amount"].to_numpy()[rows],
+        })
+        for f in fields:
+            kept[f] = pdf[f].to_numpy()[src] if len(src) else pdf[f].iloc[:0].to_numpy()
+        return _with_keys(pdf, _typed(kept, ints=("msg_id", "seq_id", "event_us", "receipt_us"),
+                                      strings=("side", "checksum"), floats=("price", "amount")))
+
+    return emit, result
+
+
+def depth_filtered_levels(pdf: pd.DataFrame, depth: int = 30) -> pd.DataFrame:
+    """Delta levels that survive the depth filter, with their message's fields.
+
+    A level with amount at or below 0 always passes; any other passes only if its price is among
+    the ``depth`` best of its side once the whole message is applied.
+    """
+    pdf = _sorted_slice(pdf)
+    emit, result = _kept_levels(pdf, depth)
     replay(pdf, emit=emit)
-    # Message fields travel on the message's first row; carry them to its levels.
-    fields = ["checksum", "seq_id", "event_us", "receipt_us"]
-    opener = np.where((kind == SNAPSHOT) | (kind == DELTA) | (kind == PROBE), np.arange(len(pdf)), -1)
-    opener = np.maximum.accumulate(opener) if len(opener) else opener
-    rows = np.flatnonzero(keep & (kind == DELTA_LEVEL))
-    src = opener[rows]
-    kept = pd.DataFrame({
-        "msg_id": pdf["msg_id"].to_numpy()[rows],
-        "side": np.where(pdf["side"].to_numpy()[rows] == BID, "bid", "ask"),
-        "price": pdf["price"].to_numpy()[rows],
-        "amount": pdf["amount"].to_numpy()[rows],
-    })
-    for f in fields:
-        kept[f] = pdf[f].to_numpy()[src] if len(src) else pdf[f].iloc[:0].to_numpy()
-    return _with_keys(pdf, _typed(kept, ints=("msg_id", "seq_id", "event_us", "receipt_us"),
-                                  strings=("side", "checksum"), floats=("price", "amount")))
+    return result()
 
 
 def filtered_levels_and_quotes(pdf: pd.DataFrame, depth: int = 30, levels: int = 5) -> pd.DataFrame:
     """Kept delta levels (tag 'level') and two-sided quotes (tag 'quote') from one replay."""
-    kept = depth_filtered_levels(pdf, depth)
-    quotes = quotes_after_messages(pdf, levels)
+    pdf = _sorted_slice(pdf)
+    note_levels, kept_levels = _kept_levels(pdf, depth)
+    note_quotes, noted_quotes = _quotes(pdf, levels)
+
+    def emit(book: Book, a: int, b: int) -> None:
+        note_levels(book, a, b)
+        note_quotes(book, a, b)
+
+    replay(pdf, emit=emit)
+    kept, quotes = kept_levels(), noted_quotes()
     kept.insert(2, "tag", "level")
     quotes.insert(2, "tag", "quote")
     res = pd.concat([kept, quotes], ignore_index=True, sort=False)

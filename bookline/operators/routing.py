@@ -80,9 +80,9 @@ def topic_route(feed: DataFrame, sampled: DataFrame) -> DataFrame:
 
     ``sampled`` holds the msg_ids (with exchange and symbol) at which factors are published.
     """
-    routes = route_validate(feed, mode="reject").filter("valid")
-    symbols = dedup_messages(feed.select("msg_id", "symbol"))
-    base = routes.join(symbols, "msg_id").select(
+    rows = dedup_messages(feed.select("msg_id", lower_exchange("exchange").alias("exchange"),
+                                      F.col("channel").alias("kind"), "symbol"))
+    base = rows.filter(route_reason(F.col("exchange"), F.col("kind")).isNull()).select(
         "msg_id", topic(F.col("exchange"), F.col("kind")).alias("topic"), F.col("symbol").alias("key"))
     factors = sampled.filter(route_reason(F.col("exchange"), F.lit("factors")).isNull()).select(
         "msg_id", topic(F.col("exchange"), F.lit("factors")).alias("topic"),

@@ -289,14 +289,11 @@ def bus_dq_stream_alignment(spark, data_dir):
 # Data quality
 
 
-def _l2_table(spark, data_dir):
-    return materialize(l2_events(spark, data_dir))
-
-
 def lookback_filter(spark, data_dir, as_of: dt.datetime | None = None,
                     lookback: dt.timedelta = Q.DEFAULT_LOOKBACK, column: str = "receipt_ts"):
     """L2 rows newer than ``as_of - lookback`` (default: latest L2 receipt minus one hour)."""
-    return Q.lookback_filter(_l2_table(spark, data_dir), as_of, lookback, column)
+    rows = FX.recent_l2_events(l2_msgs(spark, data_dir), as_of, lookback, column)
+    return Q.lookback_filter(materialize(rows, "recent_l2"), as_of, lookback, column)
 
 
 def dq_latency(spark, data_dir):
@@ -452,14 +449,17 @@ def bus_publish(spark, data_dir):
 
 
 def dq_report(spark, data_dir, lookback: dt.timedelta = Q.DEFAULT_LOOKBACK):
-    """The three quality checks over the landed tables, one row per instrument.
-
-    The feed is landed first; the gap check bounds event_date as well as event_ts, so only the
-    partitions it needs are scanned.
-    """
+    """Land the feed, then run the three quality checks over its tables (see ``landed_report``)."""
     root = work_dir(spark, "dq_report")
     feed_to_tables(spark, data_dir, root=root, prefix="dq")
-    tables = LandedTables(spark, f"{root}/tables", prefix="dq")
+    return landed_report(LandedTables(spark, f"{root}/tables", prefix="dq"), lookback)
+
+
+def landed_report(tables: LandedTables, lookback: dt.timedelta = Q.DEFAULT_LOOKBACK) -> DataFrame:
+    """The three quality checks over tables that are already landed, one row per instrument.
+
+    The gap check bounds event_date as well as event_ts, so only the partitions it needs are scanned.
+    """
     l2 = tables.read("l2")
     as_of = Q.latest_time(l2, "receipt_ts")
     latency = Q.latency_report(Q.lookback_filter(l2, as_of, lookback, "receipt_ts"))

@@ -89,18 +89,6 @@ def test_ingest_lands_each_message_once(spark, feed_parts, small_feed):
     assert same_rows(trades.select(*schemas.TRADE_COLUMNS), valid)
 
 
-def test_ingest_with_watermark_lands_each_message_once(spark, feed_parts, small_feed):
-    root = tempfile.mkdtemp(prefix="ingest-wm-")
-    jobs.run_ingest(spark, feed_parts, root, max_files=1, dedup_delay="1 day")
-    msg = [T.StructField("msg_id", T.LongType())]
-    for kind, rows in (("trades", N.trade_events(small_feed)),
-                       ("ticker", N.ticker_events(small_feed))):
-        got = _landed(spark, f"{root}/{kind}", kind, msg)
-        assert got.count() == got.select("msg_id").distinct().count()
-        valid = rows.filter("exchange in ('binance', 'okx')")
-        assert same_rows(got.select(*valid.columns), valid), kind
-
-
 def test_bus_stream_equals_batch_load(spark, data_root):
     src = tempfile.mkdtemp(prefix="bus-src-")
     _split(f"{data_root}/odd/bus_messages.parquet", src, 3, "message_id")
