@@ -25,9 +25,11 @@ from bookline.session import materialize
 MASKS = ((0, 1, 2, 4, 7, 9, 10), (0, 2, 3, 5, 6, 9, 10), (0, 1, 3, 6, 7, 8, 10))
 # Items too short for a mask are looked for as a whole, from this many words on.
 MIN_ITEM_WORDS = 5
-# An item leaks where this share of its words, or of this many of them in a row, stand in the document.
+# An item leaks where this share of its words, or of MAX_WINDOW of them in a row, stand in the document, and
+# also where this share of a passage of PASSAGE words does, however long the item is.
 MIN_SHARE = 0.75
 MAX_WINDOW = 50
+PASSAGE = 13
 _SPAN = 1 + max(map(max, MASKS))
 # The filter has 2**_FILTER_BITS bits (4 MB), and each hash sets two of them.
 _FILTER_BITS = 25
@@ -121,29 +123,33 @@ def _verified(pairs: DataFrame) -> DataFrame:
     """Compare item and document word by word on the alignment of each hit."""
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        shares, firsts = [], []
+        equal, shares, firsts = [], [], []
         for words, item, shift in zip(*(batch.column(c).to_pylist() for c in ("words", "item_words", "shift")), strict=True):
             item, words = np.array(item), np.array(words)
             a, b = max(0, -shift), min(len(item), len(words) - shift)
             same = np.zeros(len(item) + 1, int)
             same[1 + a:1 + b] = item[a:b] == words[a + shift:b + shift]
-            sums, window = np.cumsum(same), min(len(item), MAX_WINDOW)
-            found = sums[window:] - sums[:len(sums) - window]
+            sums = np.cumsum(same)
+            for window in (min(len(item), MAX_WINDOW), min(len(item), PASSAGE)):
+                found = sums[window:] - sums[:len(sums) - window]
+                if found.max() >= MIN_SHARE * window:
+                    break
+            equal.append(int(found.max()))
             shares.append(float(found.max() / window))
             firsts.append(int(found.argmax()) + shift)
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("item_id"),
-             pa.compute.add(batch.column("start"), pa.array(firsts, pa.int64())), pa.array(shares, pa.float64())],
-            ["doc_id", "item_id", "first_word", "share"])
+             pa.compute.add(batch.column("start"), pa.array(firsts, pa.int64())), pa.array(shares, pa.float64()),
+             pa.array(equal, pa.int64())], ["doc_id", "item_id", "first_word", "share", "equal"])
 
-    return map_batches(pairs, compare, "doc_id long, item_id long, first_word long, share double")
+    return map_batches(pairs, compare, "doc_id long, item_id long, first_word long, share double, equal long")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold benchmark passages: doc_id, item_id, first_word and share of equal words.
 
-    One row per document and item, for the best place. Words are runs of letters and digits without regard
-    to case. Items of fewer than MIN_ITEM_WORDS words never match, and neither do NULL texts; rows
+    One row per document and item, for the place with most equal words. Words are runs of letters and digits
+    without regard to case. Items of fewer than MIN_ITEM_WORDS words never match, and neither do NULL texts; rows
     without a doc_id are reported with a NULL.
     """
     items = materialize(_benchmark_words(benchmark), "benchmark-words")
@@ -158,8 +164,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = (aligned.join(stretches.select("stretch", "doc_id", "start", "words").dropDuplicates(["stretch"]), "stretch")
              .join(items.select("item_id", F.col("words").alias("item_words")), "item_id"))
     found = _verified(pairs).where(F.col("share") >= MIN_SHARE)
-    return found.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", -F.col("first_word"))).alias("best")).select(
-        "doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.share")
+    best = F.max(F.struct("equal", "share", -F.col("first_word"))).alias("best")
+    return found.groupBy("doc_id", "item_id").agg(best).select(
+        "doc_id", "item_id", (-F.col("best.col3")).alias("first_word"), "best.share")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -140,6 +140,16 @@ def test_leaks_with_a_replaced_word(spark):
     assert found == {(0, 7, 200), (1, 7, 0)}
 
 
+def test_half_an_item_quoted_verbatim_leaks(spark):
+    rng = random.Random(6)
+    items = [_words(rng, n) for n in (30, 40, 59)]
+    own = _words(rng, 100)
+    docs = spark.createDataFrame([(i, f"{own} {' '.join(t.split()[5:5 + len(t.split()) // 2])} {own}") for i, t in enumerate(items)],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_near_duplicates(docs):
     found = {r.doc_id: (r.component_id, r.kept) for r in near_duplicates.find_components(docs).collect()}
     assert found[5] == (4, False) and found[6] == (4, False) and found[4] == (4, True)
