@@ -21,23 +21,30 @@ from bookline.llm.hashing import ALPHANUMERIC, text_slices, window_hashes, word_
 from bookline.llm.tables import map_batches, read_table
 from bookline.session import materialize
 
-# Places that count within windows of 11 words; any two replaced words in 30 leave some window whole.
-MASKS = ((0, 1, 2, 4, 7, 9, 10), (0, 2, 3, 5, 6, 9, 10), (0, 1, 3, 6, 7, 8, 10))
-# Items too short for a mask are looked for as a whole, from this many words on.
-MIN_ITEM_WORDS = 5
+# Places that count within a window, for items from so many words on. However the words that MIN_SHARE lets
+# differ are spread over an item or passage, some mask still falls on equal words only.
+MASKS = {
+    13: ((0, 1, 2, 3, 4), (0, 1, 2, 3, 7), (0, 1, 2, 4, 5), (0, 2, 3, 4, 5)),
+    8: ((0, 1, 2, 3), (0, 1, 3, 6), (0, 1, 4, 5)),
+    5: ((0, 1, 2), (0, 2, 3)),
+}
+MIN_ITEM_WORDS = min(MASKS)
 # An item leaks where this share of its words, or of MAX_WINDOW of them in a row, stand in the document, and
 # also where this share of a passage of PASSAGE words does, however long the item is.
 MIN_SHARE = 0.75
 MAX_WINDOW = 50
 PASSAGE = 13
-_SPAN = 1 + max(map(max, MASKS))
+_ALL_MASKS = [mask for masks in MASKS.values() for mask in masks]
+_SPAN = 1 + max(map(max, _ALL_MASKS))
 # The filter has 2**_FILTER_BITS bits (4 MB), and each hash sets two of them.
 _FILTER_BITS = 25
 _FILTER_SHIFTS = (64 - _FILTER_BITS, 64 - 2 * _FILTER_BITS)
 
 
-def _all_masks() -> list[tuple[int, ...]]:
-    return [*MASKS, *(tuple(range(n)) for n in range(MIN_ITEM_WORDS, _SPAN))]
+def masks_for(n_words: int) -> list[int]:
+    """Numbers of the masks by which an item of so many words is looked for."""
+    group = max((n for n in MASKS if n <= n_words), default=None)
+    return [_ALL_MASKS.index(mask) for mask in MASKS.get(group, ())]
 
 
 def _benchmark_words(benchmark: DataFrame) -> DataFrame:
@@ -48,10 +55,9 @@ def _benchmark_words(benchmark: DataFrame) -> DataFrame:
         for _, data, offsets in text_slices(batch.column("text")):
             hashes, first = word_hashes(data, offsets, ALPHANUMERIC)
             for a, b in zip(first[:-1], first[1:], strict=True):
-                item, masks = hashes[a:b], _all_masks()
-                used = range(len(MASKS)) if b - a >= _SPAN else [i for i, m in enumerate(masks) if len(m) == b - a]
-                found = [(int(s), p) for i in used if i < len(MASKS) or b - a < _SPAN
-                         for p, s in enumerate(window_hashes(item, masks[i], i).view(np.int64))]
+                item = hashes[a:b]
+                found = [(int(s), p) for i in masks_for(len(item))
+                         for p, s in enumerate(window_hashes(item, _ALL_MASKS[i], i).view(np.int64))]
                 words.append(item.view(np.int64))
                 seeds.append([{"seed": s, "place": p} for s, p in found])
         kind = pa.list_(pa.struct([("seed", pa.int64()), ("place", pa.int64())]))
@@ -83,7 +89,6 @@ def _may_match(seeds: np.ndarray, seed_filter: np.ndarray) -> np.ndarray:
 
 def _stretches(docs: DataFrame, seed_filter: np.ndarray, masks: list[int]) -> DataFrame:
     """Parts of documents around windows that the filter lets pass: doc_id, first word, words and hits."""
-    all_masks = _all_masks()
     kind = pa.list_(pa.struct([("seed", pa.int64()), ("place", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,9 +98,9 @@ def _stretches(docs: DataFrame, seed_filter: np.ndarray, masks: list[int]) -> Da
                 words, first = word_hashes(data, offsets, ALPHANUMERIC)
                 hits = []
                 for i in masks:
-                    seeds = window_hashes(words, all_masks[i], i)
+                    seeds = window_hashes(words, _ALL_MASKS[i], i)
                     at = _may_match(seeds, seed_filter)
-                    whole = np.searchsorted(first, at, "right") == np.searchsorted(first, at + all_masks[i][-1], "right")
+                    whole = np.searchsorted(first, at, "right") == np.searchsorted(first, at + _ALL_MASKS[i][-1], "right")
                     hits += zip(at[whole].tolist(), seeds[at[whole]].view(np.int64).tolist(), strict=True)
                 if not hits:
                     continue
@@ -154,8 +159,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = materialize(_benchmark_words(benchmark), "benchmark-words")
     seeds = items.select("item_id", F.explode("seeds").alias("hit")).select("item_id", "hit.*")
-    short = {r.n for r in items.select(F.size("words").alias("n")).where(F.col("n") < _SPAN).distinct().collect()}
-    masks = [i for i, m in enumerate(_all_masks()) if i < len(MASKS) or len(m) in short]
+    lengths = items.select(F.least(F.size("words"), F.lit(max(MASKS))).alias("n")).distinct().collect()
+    masks = sorted({i for r in lengths for i in masks_for(r.n)})
     stretches = materialize(_stretches(docs, _seed_filter(seeds), masks), "benchmark-hits").withColumn(
         "stretch", F.xxhash64("doc_id", "start", "words"))
     hits = stretches.select("stretch", F.explode("hits").alias("hit")).select("stretch", "hit.seed", "hit.place")

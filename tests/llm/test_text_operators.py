@@ -150,6 +150,38 @@ def test_half_an_item_quoted_verbatim_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(0, 0), (1, 1), (2, 2)}
 
 
+def _fewest_replaced(n_words: int) -> int:
+    """Fewest replaced words with which no mask falls on equal words only, over all ways to replace them."""
+    masks = [decontamination._ALL_MASKS[i] for i in decontamination.masks_for(n_words)]
+    fewest = {(False,) * 12: 0}  # By which of the last words are equal
+    for _ in range(n_words):
+        after = {}
+        for last, n in fewest.items():
+            for equal in (False, True):
+                now = (*last[1:], equal)
+                if not any(all(now[p - m[-1] - 1] for p in m) for m in masks):
+                    after[now] = min(after.get(now, n_words), n + (not equal))
+        fewest = after
+    return min(fewest.values())
+
+
+@pytest.mark.parametrize("n_words", [*range(5, 27), 50])
+def test_every_accepted_replacement_leaves_a_seed(n_words):
+    assert _fewest_replaced(n_words) > int((1 - decontamination.MIN_SHARE) * n_words)
+
+
+def test_short_items_with_replaced_words_leak(spark):
+    rng = random.Random(7)
+    items = {n: _words(rng, n).split() for n in (5, 8, 11, 12, 15)}
+    own, rows = _words(rng, 60), []
+    for n, item in items.items():
+        changed = [("other" if i in (2, 5, 8)[:n // 4] else w) for i, w in enumerate(item)]
+        rows.append((n, f"{own} {' '.join(changed)} {own}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(n, n) for n in items}
+
+
 def test_near_duplicates(docs):
     found = {r.doc_id: (r.component_id, r.kept) for r in near_duplicates.find_components(docs).collect()}
     assert found[5] == (4, False) and found[6] == (4, False) and found[4] == (4, True)
