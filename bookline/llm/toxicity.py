@@ -21,6 +21,8 @@ from bookline.llm.tables import map_batches, read_table
 MAX_TRAINING_DOCUMENTS = 8000
 # Words in fewer training documents than this get no rate.
 MIN_DOCUMENTS = 5
+# Words get a rate only if their share of the offending documents is more than this many times that of the clean ones.
+MIN_RATIO = 2.0
 # Pull of the rates towards zero, in documents without the offence.
 PULL = 2.0
 # Rates below this are dropped, so that long clean documents don't add up to an offence.
@@ -51,9 +53,9 @@ def fit_rates(texts: list[str], labels: np.ndarray) -> tuple[dict[str, float], f
         words += [names.setdefault(w, len(names)) for w in found]
         docs += [i] * len(found)
     w, d = np.array(words), np.array(docs)
-    # A word that offends is commoner among offending documents, so the others can be left out.
+    # A word that offends is commoner among offending documents than among clean ones, so the others can be left out.
     n, n_bad = np.bincount(w, minlength=len(names)), np.bincount(w, y[d], minlength=len(names))
-    usable = (n >= MIN_DOCUMENTS) & (n_bad > 2 * share * n)
+    usable = (n >= MIN_DOCUMENTS) & (n_bad * (~y).sum() > MIN_RATIO * (n - n_bad) * y.sum())
     keep = usable[w]
     w, d = w[keep], d[keep]
     rate, leak = np.where(usable, 0.5, 0.0), share

@@ -140,6 +140,16 @@ def test_leaks_with_a_replaced_word(spark):
     assert found == {(0, 7, 200), (1, 7, 0)}
 
 
+@pytest.mark.parametrize("toxic_of_ten", [5, 8])
+def test_toxicity_where_half_or_most_labels_are_toxic(spark, toxic_of_ten):
+    rng = random.Random(8)
+    labels = np.array([i % 10 < toxic_of_ten for i in range(400)], int)
+    texts = [". ".join(_words(rng, 8) + (" vile" if toxic and k == 2 else "") for k in range(5)) for toxic in labels]
+    rates, leak = toxicity.fit_rates(texts[:300], labels[:300])
+    held = spark.createDataFrame([*enumerate(texts[300:])], "doc_id long, text string")
+    assert all((r.score >= 0.5) == labels[300 + r.doc_id] for r in toxicity.score_documents(held, rates, leak).collect())
+
+
 def test_half_an_item_quoted_verbatim_leaks(spark):
     rng = random.Random(6)
     items = [_words(rng, n) for n in (30, 40, 59)]
