@@ -1,6 +1,6 @@
 """Quality rules for documents, with a cross-document line frequency per source.
 
-A line that a large share of a source's documents carry is furniture of that source: navigation, a
+A line that more than one in a hundred of a source's documents carry is furniture of that source: navigation, a
 footer, a notice. The rule hashes normalised lines, counts in how many distinct documents of the
 source each occurs, removes lines above the limit, and rejects documents of which little is left.
 Documents also fail on plain counts: too few words, or mostly repeated word triples.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bookline.llm.tables import read_table
 
 # A line is removed when more than this share of its source's distinct documents carry it ...
-MAX_SHARE = 0.1
+MAX_SHARE = 0.01
 # ... and at least this many do, so that tiny sources keep their text.
 MIN_DOCUMENTS = 20
 # A document is depleted when less than this share of its words is left.

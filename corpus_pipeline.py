@@ -14,7 +14,7 @@ from bookline.session import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop poor documents, and lines that a large share of their source's documents repeat."""
+    """Drop poor documents, and lines that over 1% of their source's documents repeat."""
     return quality.keep_good_documents(docs)
 
 

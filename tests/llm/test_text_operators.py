@@ -56,6 +56,15 @@ def test_frequent_lines_go_and_depleted_documents_fail(spark):
     assert {r.doc_id for r in kept} == set(range(40)) and not any(notice in r.text for r in kept)
 
 
+def test_a_notice_on_few_documents_of_a_large_source_goes(spark):
+    rng = random.Random(9)
+    notice = "shared notice of this source " * 3
+    rows = [(i, "s", _words(rng, 60) + (f"\n{notice}" if i < 30 else "")) for i in range(600)]
+    docs = spark.createDataFrame([*rows, (600, "s", "\n".join([notice] * 9 + ["own"]))], "doc_id long, source string, text string")
+    kept = {r.doc_id: r.text for r in quality.keep_good_documents(docs).collect()}
+    assert kept == {i: text.split("\n")[0] for i, _, text in rows}
+
+
 def test_personal_data(spark):
     rows = [(0, "é a@b.co 1.2.3.4, 4111 1111 1111 1111"), (1, "1.2.3.999 4111 1111 1111 1112 +1 23"), (2, None),
             (3, "call +1 (988) 555-2485 DE89370400440532013000"), (4, "7" * 30_000)]
