@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookline.llm.tables import read_table
+from bookline.session import materialize
 
 # A line is removed when more than this share of its source's distinct documents carry it ...
 MAX_SHARE = 0.01
@@ -60,14 +61,13 @@ def frequent_lines(docs: DataFrame, max_share: float = MAX_SHARE,
     lines = texts.select("source", "text_key", F.explode(
         F.concat(F.array(F.lit(None).cast("long")), F.col("lines"))).alias("line"))
     counts = lines.distinct().groupBy("source", "line").agg(F.count("*").alias("n"))
-    counts = counts.where((F.col("n") >= min_documents) | F.col("line").isNull())
-    return (counts.groupBy("source")
-            .agg(F.max(F.when(F.col("line").isNull(), F.col("n"))).alias("n_docs"),
-                 F.collect_list(F.when(F.col("line").isNotNull(), F.struct("line", "n"))).alias("lines"))
-            .select("source", F.expr(
-                f"transform(filter(lines, l -> l.n > {float(max_share)}D * n_docs), l -> l.line)")
-                .alias("frequent_lines"))
-            .where(F.size("frequent_lines") > 0))
+    counts = materialize(counts.where((F.col("n") >= min_documents) | F.col("line").isNull()), "line-counts")
+    totals = counts.where(F.col("line").isNull()).select(F.col("source").alias("_source"), F.col("n").alias("n_docs"))
+    # Lines below the limit go while they are rows, so only the few that remain of a source meet in one.
+    frequent = (counts.where(F.col("line").isNotNull())
+                .join(totals, F.col("source").eqNullSafe(F.col("_source")))
+                .where(F.col("n") > F.lit(float(max_share)) * F.col("n_docs")))
+    return frequent.groupBy("source").agg(F.collect_list("line").alias("frequent_lines"))
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:

@@ -65,6 +65,14 @@ def test_a_notice_on_few_documents_of_a_large_source_goes(spark):
     assert kept == {i: text.split("\n")[0] for i, _, text in rows}
 
 
+def test_rare_lines_are_dropped_before_lines_are_collected(spark):
+    rows = [(source, f"{i}\nnotice" + "\nrare" * (i < 30)) for source in ("s", None) for i in range(400)]
+    frequent = quality.frequent_lines(spark.createDataFrame(rows, "source string, text string"), max_share=0.1)
+    assert {r.source: len(r.frequent_lines) for r in frequent.collect()} == {"s": 1, None: 1}
+    plan = frequent._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("collect_list") < plan.index("Join")
+
+
 def test_personal_data(spark):
     rows = [(0, "é a@b.co 1.2.3.4, 4111 1111 1111 1111"), (1, "1.2.3.999 4111 1111 1111 1112 +1 23"), (2, None),
             (3, "call +1 (988) 555-2485 DE89370400440532013000"), (4, "7" * 30_000)]
