@@ -19,6 +19,26 @@ from bookline.llm.tables import read_table
 KINDS = ("email", "ip", "card", "phone", "iban", "credential")
 MIN_SCORE = 0.5
 
+# Characters of an account number by country, without spaces.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CM CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers in groups of four, each as long as its country's are, so that no word behind one is taken."""
+    kinds = []
+    for length, countries in _ACCOUNT_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        last = f"(?: ?[A-Z0-9]{{{rest}}})" if rest else ""
+        kinds.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{last}")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(kinds)})(?![A-Za-z0-9])"
+
+
 # Possessive repeats (++) match the same as greedy ones here and never recurse on long runs. Cards
 # are whole runs of digits with single separators, so the look-around only skips runs of wrong length.
 _PATTERNS = {
@@ -26,7 +46,7 @@ _PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": _account_pattern(),
     "credential": r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{16,}+",
 }
 # What a text must hold before a pattern is tried on it.

@@ -84,6 +84,16 @@ def test_personal_data(spark):
     assert masked[0] == "é [EMAIL] [IP], [CARD]" and masked[2] is None and masked[1] == rows[1][1]
 
 
+def test_account_numbers_before_words_and_each_other(spark):
+    # Made up for the test from published sample numbers.
+    accounts = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947",
+                "SE45 5000 0000 0583 9825 7466", "DE89 3704 0044 0532 0130 00", "FR14 2004 1010 0505 0001 3M02 606"]
+    rows = [(i, f"{a} EUR") for i, a in enumerate(accounts)] + [(90, " ".join(accounts)), (91, "BE68 5390 0754 7035 EUR")]
+    found = {r.doc_id: [r.text[s.start:s.end] for s in r.spans if s.kind == "iban"]
+             for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {**{i: [a] for i, a in enumerate(accounts)}, 90: accounts, 91: []}
+
+
 def test_byte_level_encoding(docs, texts):
     from tokenizers import Tokenizer
 
