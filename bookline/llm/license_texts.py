@@ -1,4 +1,5 @@
-"""Wordings that mark a licence: notices by which works name their licence, and openings of licence texts."""
+"""Wordings that mark a licence: notices by which works name their licence, headings and
+openings of long licence texts, and short licence texts as a whole."""
 
 # Phrases whose every occurrence is counted, and the label each gives.
 PHRASES = {
@@ -29,4 +30,120 @@ TEMPLATES = [
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
             "rights to this work"),
+    ("gpl-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the"
+                " GNU General Public License as published by the Free Software Foundation, either version 3 of "
+                "the License, or (at your option) any later version."),
+    ("gpl-2.0", "This program is free software: you can redistribute it and/or modify it under the terms of the"
+                " GNU General Public License as published by the Free Software Foundation, either version 2 of "
+                "the License, or (at your option) any later version."),
+    ("lgpl-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    ("lgpl-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of "
+                 "the GNU Lesser General Public License as published by the Free Software Foundation, either "
+                 "version 3 of the License, or (at your option) any later version."),
+    ("lgpl-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    ("lgpl-2.1", "This library is free software: you can redistribute it and/or modify it under the terms of "
+                 "the GNU Lesser General Public License as published by the Free Software Foundation, either "
+                 "version 2.1 of the License, or (at your option) any later version."),
+    ("agpl-3.0", "licensed under the GNU Affero General Public License, version 3"),
+    ("agpl-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of "
+                 "the GNU Affero General Public License as published by the Free Software Foundation, either "
+                 "version 3 of the License, or (at your option) any later version."),
+    ("gpl-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("gpl-2.0", "GNU General Public License Version 2, June 1991"),
+    ("lgpl-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("lgpl-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("agpl-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("mpl-2.0", "Licensed under the Mozilla Public License, Version 2.0"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy"
+                " of the MPL was not distributed with this file, You can obtain one at "
+                "http://mozilla.org/MPL/2.0/."),
+    ("epl-2.0", "Licensed under the Eclipse Public License, Version 2.0"),
+    ("epl-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse "
+                "Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0"),
+    ("epl-1.0", "Licensed under the Eclipse Public License, Version 1.0"),
+    ("isc", "Released under the ISC License"),
+    ("unlicense", "Released under the Unlicense"),
+    ("cc-by-nd-4.0", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nc-sa-4.0", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-nd-4.0", "Licensed under CC BY-NC-ND 4.0"),
+    ("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-sa-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nc-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nd-4.0", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa-4.0", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                        "International License"),
+    ("cc-by-nc-nd-4.0", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                        "International License"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+            "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+            "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+            "furnished to do so, subject to the following conditions: The above copyright notice and this "
+            "permission notice shall be included in all copies or substantial portions of the Software. THE "
+            "SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT "
+            "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+            "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, "
+            "DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT"
+            " OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."),
+    ("bsd-3-clause", "Redistribution and use in source and binary forms, with or without modification, are "
+                     "permitted provided that the following conditions are met: Redistributions of source code "
+                     "must retain the above copyright notice, this list of conditions and the following "
+                     "disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+                     "this list of conditions and the following disclaimer in the documentation and/or other "
+                     "materials provided with the distribution. Neither the name of the copyright holder nor "
+                     "the names of its contributors may be used to endorse or promote products derived from "
+                     "this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE"
+                     " COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+                     "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR "
+                     "A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR "
+                     "CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR "
+                     "CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+                     "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON "
+                     "ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+                     "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF "
+                     "ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."),
+    ("bsd-2-clause", "Redistribution and use in source and binary forms, with or without modification, are "
+                     "permitted provided that the following conditions are met: Redistributions of source code "
+                     "must retain the above copyright notice, this list of conditions and the following "
+                     "disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+                     "this list of conditions and the following disclaimer in the documentation and/or other "
+                     "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT "
+                     "HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT "
+                     "NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+                     "PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE "
+                     "FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES "
+                     "(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,"
+                     " DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+                     "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+                     "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE "
+                     "POSSIBILITY OF SUCH DAMAGE."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+            "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
+            "in all copies. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH "
+            "REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO "
+            "EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR "
+            "ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF "
+            "CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR "
+            "PERFORMANCE OF THIS SOFTWARE."),
+    ("unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to "
+                  "copy, modify, publish, use, compile, sell, or distribute this software, either in source "
+                  "code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any"
+                  " means. In jurisdictions that recognize copyright laws, the author or authors of this "
+                  "software dedicate any and all copyright interest in the software to the public domain. We "
+                  "make this dedication for the benefit of the public at large and to the detriment of our "
+                  "heirs and successors. We intend this dedication to be an overt act of relinquishment in "
+                  "perpetuity of all present and future rights to this software under copyright law. THE "
+                  "SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING "
+                  "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+                  "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+                  "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+                  "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."),
 ]
+
+# Words that turn one licence into another, by a word of the wordings they matter to. Numbers, which stand for
+# versions, matter to every wording that holds them.
+TELLING = {
+    "gnu": {"lesser", "library", "affero"},
+    "cc": {"nc", "nd", "sa"},
+    "commons": {"noncommercial", "noderivatives", "noderivs", "sharealike"},
+}

@@ -3,7 +3,8 @@
 One automaton holds all substrings of all wordings, word by word. A text is streamed through it once, which
 gives at each word the longest wording fragment that ends there, whatever its place in whichever wording.
 Fragments of a wording that follow each other in text and wording are chained, so a notice with a changed or
-missing word is still covered, and the covered share of the wording is its score.
+missing word is still covered, and the covered share of the wording is its score. Words that tell one licence
+from another are never skipped, neither in the text nor in the wording.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from bookline.llm.license_texts import PHRASES, TEMPLATES
+from bookline.llm.license_texts import PHRASES, TELLING, TEMPLATES
 from bookline.llm.tables import map_batches, read_table
 
 # Share of a wording that fragments must cover to give its label.
@@ -108,6 +109,10 @@ class LicenseScanner:
         sequences = [words_of(text) for text in [*phrases, *(text for _, text in templates)]]
         self.lengths, self.n_phrases = [len(s) for s in sequences], len(phrases)
         self.automaton = WordAutomaton(sequences)
+        # Per wording, the words no text may add, and the places of those no text may lack.
+        self._telling = [{w.encode() for key, found in TELLING.items() if key.encode() in s for w in found} for s in sequences]
+        self._needed = [[i for i, w in enumerate(s) if w in telling or w.isdigit()]
+                        for s, telling in zip(sequences, self._telling, strict=True)]
         self._phrases = self.automaton.whole_sequences(self.lengths[:len(phrases)])
         # Runs of known words shorter than any fragment can't matter.
         self._known = self.automaton.words
@@ -131,32 +136,42 @@ class LicenseScanner:
                             grows and (wording, place + 1) in self.automaton.ends[run[i + 1][0]]):
                         fragments[wording].append((start + i + 1 - length, start + i + 1, place - length))
         spans: list[tuple[int, int, int, float]] = []
-        covered = [span for wording, found in fragments.items() for span in self._chained(wording, found)]
+        covered = [span for wording, found in fragments.items() for span in self._chained(wording, found, words)]
         # Similar wordings compete for the same words; the one covered best gets them.
         for span in sorted(covered, key=lambda s: (-s[3], s[1] - s[2], s)):
             if all(span[2] <= a or span[1] >= b for _, a, b, _ in spans):
                 spans.append(span)
         return places, spans
 
-    def _chained(self, wording: int, fragments: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
+    def _chained(self, wording: int, fragments: list[tuple[int, int, int]],
+                 words: list[bytes]) -> list[tuple[int, int, int, float]]:
         """The best chain of fragments around each place where enough of a wording is covered.
 
-        A chain takes fragments in order of text and wording, at most MAX_GAP words apart in the text.
+        A chain takes fragments in order of text and wording, at most MAX_GAP words apart in the text,
+        and skips no word that tells licences apart.
         """
+        telling, needed = self._telling[wording], self._needed[wording]
+
+        def lacks(a: int, b: int) -> bool:
+            return any(a <= place < b for place in needed)
+
         chains, out, at = [], [], 0  # (words covered, first word, end in text, end in wording)
         for start, end, place in sorted(fragments):
             while at < len(chains) and start - chains[at][2] > MAX_GAP + self.lengths[wording]:
                 at += 1
-            best = (end - start, start, end, place + end - start)
+            # What starts behind a needed word never covers enough, unless it continues a chain.
+            best = (-self.lengths[wording] if lacks(0, place) else end - start, start, end, place + end - start)
             for covered, first, text_end, wording_end in chains[at:]:
-                new = end - max(start, text_end, start + wording_end - place)
-                if start - text_end <= MAX_GAP and new > 0 and covered + new > best[0]:
+                begin = max(start, text_end, start + wording_end - place)
+                new = end - begin
+                if (start - text_end <= MAX_GAP and new > 0 and covered + new > best[0]
+                        and not lacks(wording_end, place + begin - start) and telling.isdisjoint(words[text_end:begin])):
                     best = (covered + new, first, end, place + end - start)
             chains.append(best)
-        for covered, first, end, _ in sorted(chains, reverse=True):
+        for covered, first, end, wording_end in sorted(chains, reverse=True):
             if covered < MIN_COVERED * self.lengths[wording]:
                 break
-            if all(end <= a or first >= b for _, a, b, _ in out):
+            if not lacks(wording_end, self.lengths[wording]) and all(end <= a or first >= b for _, a, b, _ in out):
                 out.append((wording, first, end, min(1.0, covered / self.lengths[wording])))
         return out
 

@@ -144,6 +144,19 @@ def test_licence_wordings(spark):
     assert found[3].labels == "apache-2.0" and found[4].labels == "" and found[2].n_words == 0
 
 
+def test_licences_are_told_apart():
+    scanner = licenses.LicenseScanner()
+
+    def labels(text: str) -> set[str]:
+        return {scanner.labels[i] for i, *_ in scanner.scan(licenses.words_of(text))[1]}
+
+    for label, text in licenses.TEMPLATES:
+        assert labels(f"Some words before. {text} And some behind.") == {label}
+    assert labels("Licensed under CC BY-ND 4.0") == {"cc-by-nd-4.0"} and not labels("Licensed under CC BY-ND 3.0")
+    assert labels("licensed under the GNU Lesser General Public License, version 3") == {"lgpl-3.0"}
+    assert not labels("licensed under the GNU Library General Public License, version 3")
+
+
 def test_toxicity_finds_the_sentence(spark):
     rng = random.Random(3)
     texts = [". ".join(_words(rng, 8) + (" vile" if i % 4 == 0 and k == 2 else "") for k in range(5)) for i in range(400)]
