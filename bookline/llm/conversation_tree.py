@@ -6,8 +6,9 @@ stripped of its last turn and merged. Counts over whole subtrees are complete as
 every level is worked out once and never revisited.
 
 Texts leave the first step as digests. An opening is a string with a fixed width for each turn, so that
-stripping a turn shortens the string. There are as many rounds as the longest conversation has turns; each
-is written to the shared folder, where a lost executor finds it again.
+stripping a turn shortens the string. What a long conversation shares with no other is stripped at once, so there
+are about as many rounds as the longest shared opening has turns, twice that at most. Each round is written to the
+shared folder, where a lost executor finds it again.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookline.session import materialize, work_dir
@@ -28,6 +29,8 @@ _TURN = _DIGEST + _SIZE
 _BLOCK = 1 << 14
 # Parents with more than this share of all nodes as children are joined by broadcast; so there are at most a thousand.
 _MANY = 1000
+# Conversations longer than this are looked at for a part of their own, which is stripped at once.
+_LONG = 8
 
 _NODE = ("conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, "
          "saved_tokens long, ends_sha256 string")
@@ -96,15 +99,44 @@ def distinct_conversations(conversations: DataFrame) -> DataFrame:
         "path", "conv_id", "n_convs", "ids").mapInArrow(_digests, "path string, conv_id long, n_convs long, ends_sha256 string")
 
 
-def _peel(ends: DataFrame, folder: str) -> None:
-    """Write the nodes of each depth to ``folder``, from the deepest up."""
-    spark = ends.sparkSession
-    deepest = ends.agg(F.max("depth")).first()[0]
+def _strip_chains(ends: DataFrame, deepest: int) -> tuple[DataFrame, DataFrame]:
+    """What enters the peeling, and the nodes that are left out of it.
+
+    For lengths of 8, 16, 32 turns and so on, openings of that length are counted. A conversation that is alone with
+    its opening has a chain of nodes behind it, whose values follow from its own turns. It enters the peeling like a
+    merged child of that opening. The lengths add up to less than two whole conversations.
+    """
+    lengths = [_LONG << i for i in range(max(deepest, 1).bit_length()) if _LONG << i < deepest]
+    cuts = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.col("depth"))
+    openings = ends.select("conv_id", "depth", "path", F.explode(cuts).alias("cut"))
+    alone = openings.groupBy(F.expr(f"left(path, cut * {_TURN})")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in ("conv_id", "depth", "cut")]).where("n = 1 and cut < depth")
+    sizes = F.transform(F.sequence(F.col("cut") + 1, F.col("depth")), lambda d: F.struct(
+        d.alias("depth"), _last_size(F.substring("path", F.lit(1), d * _TURN)).alias("size")))
+    marked = ends.join(alone.groupBy("conv_id").agg(F.min("cut").cast("long").alias("cut")), "conv_id", "left").withColumn(
+        "chain", F.when(F.col("cut").isNotNull(), sizes))
+    entries = marked.select(
+        "conv_id", "n_convs", F.when(F.col("cut").isNull(), F.col("ends_sha256")).alias("ends_sha256"),
+        F.coalesce("cut", "depth").alias("depth"), F.expr(f"left(path, coalesce(cut, depth) * {_TURN})").alias("path"),
+        *[F.col("cut").isNotNull().cast("long").alias(c) for c in ("n_children", "n_leaves")],
+        F.coalesce((F.col("n_convs") - 1) * F.aggregate("chain", F.lit(0).cast("long"), lambda s, x: s + x.size), F.lit(0)).alias("saved"))
+    below = Window.partitionBy("conv_id").orderBy(F.desc("node.depth")).rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("node.depth") == F.col("depth")
+    chains = marked.select("conv_id", "n_convs", "ends_sha256", "depth", F.explode("chain").alias("node")).select(
+        "conv_id", F.col("node.depth").alias("depth"), F.col("conv_id").alias("parent_conv_id"), "n_convs",
+        (~last).cast("long").alias("n_children"), F.lit(1).cast("long").alias("n_leaves"),
+        ((F.col("n_convs") - 1) * F.sum("node.size").over(below)).alias("saved_tokens"), F.when(last, F.col("ends_sha256")).alias("ends_sha256"))
+    return entries, chains
+
+
+def _peel(entries: DataFrame, folder: str) -> DataFrame:
+    """The nodes of all depths, each depth written below ``folder``, from the deepest up."""
+    spark = entries.sparkSession
+    entries.write.partitionBy("depth").parquet(f"{folder}/entries")
+    entries = spark.read.parquet(f"{folder}/entries")
     below = None
-    for depth in range(-1 if deepest is None else deepest, -1, -1):
-        level = ends.where(F.col("depth") == depth).select(
-            "path", "conv_id", "n_convs", F.lit(0).alias("n_children"), F.lit(0).alias("n_leaves"), F.lit(0).alias("saved"),
-            "ends_sha256")
+    for depth in range(entries.agg(F.max("depth")).first()[0], -1, -1):
+        level = entries.where(F.col("depth") == depth).drop("depth")
         if below is not None:
             level = level.unionByName(below.select(
                 F.substring("path", 1, depth * _TURN).alias("path"), "conv_id", "n_convs", F.lit(1).alias("n_children"),
@@ -115,8 +147,9 @@ def _peel(ends: DataFrame, folder: str) -> None:
         merged.select(
             "path", "conv_id", "n_convs", "n_children", F.greatest("n_leaves", F.lit(1)).alias("n_leaves"),
             (F.col("saved") + (F.col("n_convs") - 1) * _last_size(F.col("path"))).alias("saved_tokens"),
-            "ends_sha256").write.parquet(f"{folder}/depth={depth}")
-        below = spark.read.parquet(f"{folder}/depth={depth}")
+            "ends_sha256").write.parquet(f"{folder}/nodes/depth={depth}")
+        below = spark.read.parquet(f"{folder}/nodes/depth={depth}")
+    return spark.read.parquet(f"{folder}/nodes").withColumn("depth", F.col("depth").cast("long"))
 
 
 def _with_parents(nodes: DataFrame) -> DataFrame:
@@ -144,11 +177,10 @@ def conversation_tree(conversations: DataFrame) -> DataFrame:
     spark = conversations.sparkSession
     ends = distinct_conversations(conversations.select("conv_id", "turns"))
     ends = materialize(ends.withColumn("depth", (F.length("path") / _TURN).cast("long")), "conversations")
-    folder = work_dir(spark, "conversation_tree", fresh=True)
-    _peel(ends, folder)
-    if not ends.take(1):
+    deepest = ends.agg(F.max("depth")).first()[0]
+    if deepest is None:
         return spark.createDataFrame([], _NODE)
-    nodes = spark.read.parquet(folder).withColumn("depth", F.col("depth").cast("long"))
-    return _with_parents(nodes).select(
-        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
-        F.coalesce("ends_sha256", F.lit(hashlib.sha256(b"").hexdigest())).alias("ends_sha256"))
+    entries, chains = _strip_chains(ends, deepest)
+    nodes = _with_parents(_peel(entries, work_dir(spark, "conversation_tree", fresh=True)))
+    return nodes.select(*chains.columns).unionByName(chains).withColumn(
+        "ends_sha256", F.coalesce("ends_sha256", F.lit(hashlib.sha256(b"").hexdigest())))

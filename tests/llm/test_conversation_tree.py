@@ -46,7 +46,9 @@ def test_equals_a_plain_tree(spark):
 
 def test_many_copies_and_a_long_conversation(spark):
     conversations = {c: [("user", "hello"), ("assistant", "x" * 100_000)] for c in range(300)}
-    conversations[1000] = [("user", str(i)) for i in range(25)]
+    conversations[1000] = [("user", str(i)) for i in range(40)]
+    conversations |= {c: conversations[1000][:c % 100] + [("user", "x" * (c % 3))] * (c % 7) for c in range(2001, 2040)}
+    conversations |= {c + 1000: turns for c, turns in conversations.items() if 2010 < c < 2030}
     conversations[20_000] = conversations[0]
     assert _tree(spark, conversations) == plain_tree(conversations)
 
