@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,15 +25,16 @@ from pyspark.sql import functions as F
 from bookline.llm.tables import map_batches, read_table, tokenizer_file
 from bookline.session import materialize
 
-# Chunks of text whose groups a worker remembers; a full store is emptied, which changes no result.
-_KNOWN = 1_000_000
+# Pieces of text whose groups a worker remembers; a full store is emptied, which changes no result.
+_KNOWN = 200_000
+# Documents that a worker holds in aligned form at once.
+_ROWS = 500
 # Pairs with more than this share of all irregular links are sent to every task: fewer than this many. No task of
 # the join then gets a key with more than this share.
 _FREQUENT = 50_000
 
-# A space between two visible characters: no token of either kind goes on past it.
-_CUT = re.compile(r"(?<=\S)(?= \S)")
-_ODD_SPACE = re.compile(r"\s | \s|^ | $")
+# A space or line end between two visible characters: no token of either kind goes on past it.
+_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 
 def _byte_level(token: str) -> bytes:
@@ -48,7 +50,11 @@ def _shown_bytes() -> dict[str, int]:
 
 
 class Aligner:
-    """Cuts texts with a byte-level tokenizer (its JSON file) and a SentencePiece model, and groups their tokens."""
+    """Cuts texts with a byte-level tokenizer (its JSON file) and a SentencePiece model, and groups their tokens.
+
+    Both tokenizers cut the pieces of text between single spaces or line ends alike wherever they stand, so each
+    distinct piece is worked out once. A piece is named without its space, unless white space follows that.
+    """
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -67,47 +73,59 @@ class Aligner:
         # Whole pieces go before single bytes of the same content, as the model uses these only for want of a piece.
         ids = {data: i for is_byte in (True, False) for i, data in enumerate(self.b_bytes) if self._b.is_byte(i) == is_byte}
         self.same = np.array([ids.get(data, -1) for data in self.a_bytes])
+        self._shown = [*map(str, range(max(len(self.a_bytes), len(self.b_bytes))))]
         self._known: dict[str, tuple[str, bytes, int, int] | None] = {}
 
-    def groups(self, text: str) -> list[tuple[list[int], list[int]]] | None:
-        """The groups of a space followed by ``text``: the ids of either tokenizer between two common ends. None if
-        the tokens of one don't spell the text."""
-        a, b = self._a.encode(" " + text, add_special_tokens=False).ids, self._b.encode(text)
-        data = (" " + text).encode()
-        if b"".join([self.a_bytes[i] for i in a]) != data or b"".join([self.b_bytes[i] for i in b]) != data:
+    def _encode_a(self, piece: str) -> list[int]:
+        if piece.isascii() and piece.isalpha():  # The steps before the model's own would leave such a word whole.
+            return [token.id for token in self._a.model.tokenize("\u0120" + piece)]
+        return self._a.encode(piece if piece[:1] in (" ", "\n") else " " + piece, add_special_tokens=False).ids
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Work out pieces, each tokenizer at a time."""
+        a_ids = [*map(self._encode_a, pieces)]
+        # The model puts a space before every text. One before a line end is too many.
+        b_ids = self._b.encode([p[1:] if p[:1] == " " else p for p in pieces], num_threads=1)
+        for piece, a, b in zip(pieces, a_ids, b_ids):
+            self._known[piece] = self._group(piece if piece[:1] in (" ", "\n") else " " + piece, a, b[piece[:1] == "\n":])
+
+    def _group(self, text: str, a: list[int], b: list[int]) -> tuple[str, bytes, int, int] | None:
+        """Groups as text, packed links and numbers of tokens, or None if the tokens of either don't spell the text."""
+        a_bytes, b_bytes, names, data = self.a_bytes, self.b_bytes, self._shown, text.encode()
+        if b"".join([a_bytes[i] for i in a]) != data or b"".join([b_bytes[i] for i in b]) != data:
             return None
-        out, end_a, end_b, from_a, from_b, j = [], 0, 0, 0, 0, 0
+        groups, links, end_a, end_b, from_a, from_b, j = [], array("q"), 0, 0, 0, 0, 0
         for i, token in enumerate(a, 1):
-            end_a += len(self.a_bytes[token])
+            end_a += len(a_bytes[token])
             while end_b < end_a:
-                end_b += len(self.b_bytes[b[j]])
+                end_b += len(b_bytes[b[j]])
                 j += 1
             if end_a == end_b:
-                out.append((a[from_a:i], b[from_b:j]))
+                groups.append(",".join([names[x] for x in a[from_a:i]]) + "|" + ",".join([names[x] for x in b[from_b:j]]))
+                links.append(token * len(b_bytes) + b[j - 1])
                 from_a, from_b = i, j
-        return out
-
-    def _learn(self, chunk: str) -> tuple[str, bytes, int, int] | None:
-        groups = self.groups(chunk)
-        if groups is not None:
-            links = np.array([a[-1] * len(self.b_bytes) + b[-1] for a, b in groups], "<i8")
-            shown = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-            groups = shown, links.tobytes(), sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups)
-        self._known[chunk] = groups
-        return groups
-
-    def align(self, text: str) -> tuple[str, np.ndarray, int, int]:
-        """Groups as text, links (first id times the size of the second vocabulary, plus second id), and the number of
-        tokens of either kind. All are empty for an empty text, and for one that the tokens don't spell."""
+        return ";".join(groups), links.tobytes(), len(a), len(b)
+
+    def align(self, texts: list[str]) -> Iterator[tuple[str, np.ndarray, int, int]]:
+        """Per text: groups as text, links (first id times the size of the second vocabulary, plus second id), and the
+        number of tokens of either kind. All are empty for an empty text, and for one that the tokens don't spell."""
         if len(self._known) > _KNOWN:
             self._known.clear()
-        # Chunks between single spaces are cut alike wherever they stand, so each is worked out once.
-        chunks = [c[1:] for c in _CUT.split(" " + text)] if _ODD_SPACE.search(text) else text.split(" ")
-        found = [self._known[c] if c in self._known else self._learn(c) for c in chunks] if text else [None]
-        if None in found:
-            return "", np.empty(0, "<i8"), 0, 0
-        shown, links, n_a, n_b = zip(*found)
-        return ";".join(shown), np.frombuffer(b"".join(links), "<i8"), sum(n_a), sum(n_b)
+        cut = [_pieces(text) if text else [] for text in texts]
+        self._learn([*set().union(*cut).difference(self._known)])
+        for pieces in cut:
+            found = [*map(self._known.__getitem__, pieces)]
+            if not found or None in found:
+                yield "", np.empty(0, "i8"), 0, 0
+            else:
+                groups, links, n_a, n_b = zip(*found)
+                yield ";".join(groups), np.frombuffer(b"".join(links), "i8"), sum(n_a), sum(n_b)
+
+
+def _pieces(text: str) -> list[str]:
+    if " ".join(text.split()) == text.replace("\n", " "):
+        return text.replace("\n", " \n").split(" ")
+    return [p if p[0] == "\n" or p[1:2].isspace() else p[1:] for p in _CUT.split(" " + text)]
 
 
 @lru_cache(maxsize=1)
@@ -130,12 +148,11 @@ def align_documents(docs: DataFrame, tokenizer_json: str, piece_model: bytes) ->
     spell, has no tokens.
     """
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def align(batch: pa.RecordBatch) -> pa.RecordBatch:
         aligner = _aligner(tokenizer_json, piece_model)
         size = len(aligner.b_bytes)
         groups, exact, pairs, counts = [], [], [], []
-        for text in batch.column("text").fill_null("").to_pylist():
-            shown, links, n_a, n_b = aligner.align(text)
+        for shown, links, n_a, n_b in aligner.align(batch.column("text").fill_null("").to_pylist()):
             a, b = np.divmod(links, size)
             same = aligner.same[a] == b
             groups.append(shown)
@@ -147,8 +164,12 @@ def align_documents(docs: DataFrame, tokenizer_json: str, piece_model: bytes) ->
             [batch.column("doc_id"), *[pa.array(n[:, i]) for i in range(3)], pa.array(groups, pa.string()), _lists(exact, "i4"),
              _lists(pairs, "i8")], ["doc_id", "n_a", "n_b", "n_groups", "groups", "exact", "pairs"])
 
-    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, n_a long, n_b long, n_groups long, groups string, "
-                       "exact array<int>, pairs array<long>")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (align(batch.slice(at, _ROWS)) for at in range(0, len(batch), _ROWS))
+
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n_a long, n_b long, n_groups long, groups string, exact array<int>, pairs array<long>")
 
 
 def count_exact(aligned: DataFrame, size: int) -> np.ndarray:

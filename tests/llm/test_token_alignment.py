@@ -28,7 +28,7 @@ def aligner(files) -> A.Aligner:
 def texts() -> list[str | None]:
     rng = random.Random(8)
     odd = [None, "", " ", "\n", "  a", "a  b ", "\n\tx  y", "a ▁b", "ﬁ <s>a <|endoftext|> b", "a\u0000b 日本語 \U0001f600 é",
-           "it's don't 12,345.6", "a\x1c b", "word \r\n word", "x" * 3000, "　a b"]
+           "it's don't 12,345.6", "a\x1c b", "word \r\n word", "x" * 3000, "　a b", "\n\nab\nab", "\nab ab", " \nab", "ab \n\nab\n"]
     parts = ["the", "th", " ", "\n", "tion", "ü", "'s", " a", "9", "--", "\t", "ß", "The", "  "]
     return odd + ["".join(rng.choice(parts) + " " * rng.randrange(2) for _ in range(rng.randrange(1, 60))) for _ in range(300)]
 
