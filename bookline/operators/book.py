@@ -299,10 +299,33 @@ def _grouped(rows: DataFrame, fn, schema: str) -> DataFrame:
 
 
 def quotes_per_message(msgs: DataFrame, levels: int = 5,
-                       chunk_messages: int = DEFAULT_CHUNK_MESSAGES) -> DataFrame:
-    """Best bid/ask and top-``levels`` volumes after every message with a two-sided book."""
+                       chunk_messages: int = DEFAULT_CHUNK_MESSAGES, one_sided: bool = False) -> DataFrame:
+    """Best bid/ask and top-``levels`` volumes after every message with a two-sided book; with
+    ``one_sided`` after every message, NULL being the best price of an empty side."""
     rows = replay_rows(msgs, chunk_messages)
-    return _grouped(rows, lambda p: R.quotes_after_messages(p, levels), QUOTES_SCHEMA)
+    return _grouped(rows, lambda p: R.quotes_after_messages(p, levels, one_sided), QUOTES_SCHEMA)
+
+
+PROFILE_SCHEMA = ("exchange string, symbol string, chunk long, interval_us long, levels long, bid_volume double, "
+                  "ask_volume double, messages long")
+
+
+def depth_profile(msgs: DataFrame, depths: tuple[int, ...] = (1, 5, 10, 30), seconds: int = 60,
+                  chunk_messages: int = DEFAULT_CHUNK_MESSAGES) -> DataFrame:
+    """Mean volume within the best levels of each side, per instrument, minute of receipt and number of levels.
+
+    Every message counts, with the whole book as it leaves it; an empty side has volume 0. The replay adds volumes up
+    per minute, so a chunk gives a few rows instead of one for each message and level.
+    """
+    interval_us = seconds * 1_000_000
+    ascending = tuple(sorted(set(depths)))
+    sums = _grouped(replay_rows(msgs, chunk_messages), lambda p: R.depth_volumes(p, ascending, interval_us), PROFILE_SCHEMA)
+    total = F.sum("messages")
+    return sums.groupBy(*INSTRUMENT, "interval_us", "levels").agg(
+        (F.sum("bid_volume") / total).alias("bid_volume"), (F.sum("ask_volume") / total).alias("ask_volume"),
+        total.alias("messages")).select(
+        *INSTRUMENT, F.timestamp_micros("interval_us").alias("minute"), F.col("levels").cast("int").alias("levels"),
+        "bid_volume", "ask_volume", "messages")
 
 
 def top_levels_per_message(msgs: DataFrame, n: int = 5,

@@ -25,7 +25,12 @@ def trade_events(feed: DataFrame) -> DataFrame:
     ``id`` and ``type`` exist in the table but the collector never fills them, so they are NULL.
     Unparseable price or amount text becomes NULL; no row is dropped for a bad value.
     """
-    rows = feed.filter(F.col("channel") == "trades").select(
+    return dedup_messages(trade_rows(feed))
+
+
+def trade_rows(feed: DataFrame) -> DataFrame:
+    """As ``trade_events``, with a row for every copy of a message."""
+    return feed.filter(F.col("channel") == "trades").select(
         "msg_id",
         lower_exchange("exchange").alias("exchange"),
         "symbol",
@@ -37,7 +42,6 @@ def trade_events(feed: DataFrame) -> DataFrame:
         epoch_to_ts("timestamp").alias("event_ts"),
         epoch_to_ts("receipt_timestamp").alias("receipt_ts"),
     )
-    return dedup_messages(rows)
 
 
 def last_price(last: Column, raw: Column) -> Column:

@@ -73,6 +73,16 @@ class SideBook:
         book, s = self.amount, self.sign
         return float(sum(book[s * k] for k in self.keys[:n]))
 
+    def volumes(self, depths: tuple[int, ...]) -> list[float]:
+        """Volume of the n best levels for each n of ``depths``, which ascend."""
+        book, s, out, total, i = self.amount, self.sign, [], 0.0, 0
+        for n in depths:
+            for k in self.keys[i:n]:
+                total += book[s * k]
+            i = n
+            out.append(total)
+        return out
+
     def within(self, price: float, n: int) -> bool:
         """True if ``price`` is a level of this side and among its ``n`` best."""
         if price not in self.amount:
@@ -168,7 +178,7 @@ def replay(pdf: pd.DataFrame, book: Book | None = None, emit=None) -> Book:
     return book
 
 
-def _quotes(pdf: pd.DataFrame, levels: int):
+def _quotes(pdf: pd.DataFrame, levels: int, one_sided: bool = False):
     """What to call after every message of a sorted slice, and what then gives the quotes it noted."""
     out: dict[str, list] = {c: [] for c in ("msg_id", "receipt_us", "book_event_us", "checksum",
                                             "best_bid", "best_ask", "bid_volume", "ask_volume")}
@@ -178,7 +188,7 @@ def _quotes(pdf: pd.DataFrame, levels: int):
     checksum = pdf["checksum"].tolist()
 
     def emit(book: Book, a: int, b: int) -> None:
-        if not book.bids or not book.asks:
+        if not one_sided and (not book.bids or not book.asks):
             return
         out["msg_id"].append(msg[a])
         out["receipt_us"].append(receipt[a])
@@ -197,14 +207,44 @@ def _quotes(pdf: pd.DataFrame, levels: int):
     return emit, result
 
 
-def quotes_after_messages(pdf: pd.DataFrame, levels: int = 5) -> pd.DataFrame:
-    """Best bid and ask and top-``levels`` volumes after every message with a two-sided book."""
+def quotes_after_messages(pdf: pd.DataFrame, levels: int = 5, one_sided: bool = False) -> pd.DataFrame:
+    """Best bid and ask and top-``levels`` volumes after every message with a two-sided book; with
+    ``one_sided`` after all messages, an empty side having no best price."""
     pdf = _sorted_slice(pdf)
-    emit, result = _quotes(pdf, levels)
+    emit, result = _quotes(pdf, levels, one_sided)
     replay(pdf, emit=emit)
     return result()
 
 
+def depth_volumes(pdf: pd.DataFrame, depths: tuple[int, ...], interval_us: int) -> pd.DataFrame:
+    """Per interval of receipt time and depth: the volumes within the ``depth`` best levels of either side, summed
+    over the messages of the slice, and their number.
+
+    A side is added up only after messages that change it.
+    """
+    pdf = _sorted_slice(pdf)
+    receipt, kind, side = pdf["receipt_us"].tolist(), pdf["kind"].tolist(), pdf["side"].tolist()
+    now = {BID: np.zeros(len(depths)), ASK: np.zeros(len(depths))}
+    sums: dict[int, np.ndarray] = {}
+    fresh = True
+
+    def emit(book: Book, a: int, b: int) -> None:
+        nonlocal fresh
+        changed = (BID, ASK) if fresh or kind[a] == SNAPSHOT else {*side[a + 1:b]}
+        fresh = False
+        for code in changed:
+            now[int(code)] = np.array(book.side(code).volumes(depths))
+        start = int(receipt[a] // interval_us) * interval_us
+        if start not in sums:
+            sums[start] = np.zeros((3, len(depths)))
+        sums[start] += (now[BID], now[ASK], np.ones(len(depths)))
+
+    replay(pdf, emit=emit)
+    rows = [(start, n, *total[:, i]) for start, total in sums.items() for i, n in enumerate(depths)]
+    res = pd.DataFrame(rows, columns=["interval_us", "levels", "bid_volume", "ask_volume", "messages"])
+    return _with_keys(pdf, _typed(res, ints=("interval_us", "levels", "messages"), floats=("bid_volume", "ask_volume")))
+
+
 def top_levels_after_messages(pdf: pd.DataFrame, n: int = 5) -> pd.DataFrame:
     """The ``n`` best levels of each side after every message, ranked from 1."""
     pdf = _sorted_slice(pdf)

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from bookline import schemas
 from bookline.functions import INSTRUMENT, epoch_to_ts, instrument_join, lower_exchange, utc_date
+from bookline.operators import arbitrage as AR
 from bookline.operators import book as B
 from bookline.operators import factors as FX
 from bookline.operators import normalize as N
+from bookline.operators import outlook as OL
 from bookline.operators import quality as Q
 from bookline.operators import routing as RT
 from bookline.operators import stalls as ST
@@ -158,6 +160,33 @@ def mid_bars(spark, data_dir, minutes: int = 1):
     return ST.mid_bars(FX.quotes(l2_msgs(spark, data_dir)), minutes)
 
 
+def book_depth_profile(spark, data_dir):
+    """Mean volume within the best 1, 5, 10 and 30 levels of each side, per instrument and minute."""
+    return B.depth_profile(l2_msgs(spark, data_dir))
+
+
+def venue_arbitrage(spark, data_dir, max_age_s: float = AR.DEFAULT_MAX_AGE):
+    """Periods in which a symbol's bid on one exchange lay above its ask on another, both quotes being fresh."""
+    f = feed(spark, data_dir).filter(lower_exchange("exchange").isin(*schemas.EXCHANGES) & F.col("symbol").isNotNull())
+    return AR.arbitrage_periods(OL.quotes_after_every_message(N.l2_messages(f)), max_age_s)
+
+
+def factor_signal_eval(spark, data_dir):
+    """How well the sampled imbalance foretells the mid price 1, 10 and 60 seconds later, per instrument."""
+    return OL.signal_report(OL.quotes_after_every_message(l2_msgs(spark, data_dir)))
+
+
+def trade_tick_features(spark, data_dir):
+    """Each trade with mid price and spread of the book it met, and its distance from the mid price."""
+    trades = trade_events(spark, data_dir)
+    return OL.tick_features(trades, B.book_at_messages(l2_msgs(spark, data_dir), trades))
+
+
+def trade_cost_report(spark, data_dir, horizon_s: float = OL.DEFAULT_IMPACT_SECONDS):
+    """What takers paid per instrument: effective spread, realized spread and price impact after a minute."""
+    return OL.cost_report(trade_events(spark, data_dir), OL.quotes_after_every_message(l2_msgs(spark, data_dir)), horizon_s)
+
+
 # ---------------------------------------------------------------------------------------------
 # Feed handling
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import glob
+import math
 import os
 import shutil
 import tempfile
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bookline import schemas
@@ -18,6 +21,7 @@ from bookline.operators import normalize as N
 from bookline.sources.bus import loaded_rows
 from bookline.sources.feed import read_bus
 from bookline.streaming import jobs
+from bookline.streaming.bars import read_bars, update_bars
 from bookline.streaming.sink import read_landed
 
 
@@ -78,6 +82,72 @@ def test_live_book_equals_batch_across_restart(spark, feed_parts, small_feed):
     assert same_rows(factors, expected_f)
 
 
+def test_skipped_messages_are_counted_once(spark, small_feed_pdf, data_root):
+    """A message that never comes in time is one skip, copies included; copies of applied ones are none."""
+    table = pq.read_table(f"{data_root}/odd/feed_msgs.parquet")
+    l2 = small_feed_pdf[small_feed_pdf.channel == "l2"].drop_duplicates("msg_id").sort_values("msg_id")
+    l2 = l2.assign(ex=l2.exchange.str.lower()).groupby(["ex", "symbol"], dropna=False)
+    missed = {g.msg_id.iloc[len(g) // 2] for _, g in l2 if len(g) > 3}
+    ids = pc.field("msg_id")
+    again = {g.msg_id.iloc[0] for _, g in l2}
+    parts = [table.filter(~ids.isin(missed)), table.filter(ids.isin(missed | again)), table.filter(ids.isin(missed | again))]
+    src, root = tempfile.mkdtemp(prefix="feed-late-"), tempfile.mkdtemp(prefix="live-late-")
+    for i, part in enumerate(parts):
+        pq.write_table(part, f"{src}/part-{i}.parquet")
+        os.utime(f"{src}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    jobs.run_live_book(spark, src, root, max_files=1)
+    skipped = [r.msg_id for r in jobs.skipped_messages(spark, root).collect()]
+    assert len(skipped) == len(missed) > 5 and {*skipped} == missed
+    applied = spark.read.parquet(f"{data_root}/odd/feed_msgs.parquet").filter(~F.col("msg_id").isin([*map(int, missed)]))
+    l2_rows = _landed(spark, f"{root}/l2", "l2", [T.StructField("msg_id", T.LongType())]).select(*schemas.L2_COLUMNS)
+    assert same_rows(l2_rows, FX.l2_events(B.prepare(N.l2_messages(applied))))
+
+
+def _plain_bars(trades) -> dict:
+    groups = {}
+    for t in trades:
+        if None not in (t.price, t.amount, t.event_ts):
+            groups.setdefault((t.exchange, t.symbol, t.event_ts.replace(second=0, microsecond=0)), []).append(t)
+    out = {}
+    for key, ts in groups.items():
+        ts.sort(key=lambda t: (t.event_ts, t.msg_id))
+        volume = math.fsum(t.amount for t in ts)
+        prices = [t.price for t in ts]
+        out[key] = (prices[0], max(prices), min(prices), prices[-1], volume,
+                    math.fsum(t.price * t.amount for t in ts) / volume if volume else None, len(ts))
+    return out
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 1, 0, 2, 1]])
+def test_bars_are_the_same_for_any_order_and_restart(spark, feed_parts, small_feed, order):
+    root, staged = tempfile.mkdtemp(prefix="bars-"), tempfile.mkdtemp(prefix="feed-staged-")
+    files = sorted(glob.glob(f"{feed_parts}/*.parquet"))
+    for i, part in enumerate(order):
+        name = shutil.copy(files[part], f"{staged}/{i}.parquet")
+        os.utime(name, (1_700_000_000 + i, 1_700_000_000 + i))
+        if i != 1:  # Two files at once, then a restart for each.
+            jobs.run_trade_bars(spark, staged, root, max_files=1)
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in read_bars(spark, root).collect()}
+    trades = N.trade_events(small_feed).collect()
+    expected = _plain_bars(trades)
+    assert found.keys() == expected.keys() and found
+    for key, bar in expected.items():
+        assert found[key] == pytest.approx(bar, rel=1e-12), key
+    rejected = spark.read.parquet(f"{root}/rejected_trades")
+    assert rejected.count() == len(trades) - sum(b[-1] for b in expected.values()) > 0
+
+
+def test_a_repeated_micro_batch_changes_nothing(spark, small_feed):
+    root = tempfile.mkdtemp(prefix="bars-")
+    trades = N.trade_events(small_feed).dropna(subset=["price", "amount", "event_ts"]).withColumn("event_us", F.unix_micros("event_ts"))
+    update_bars(trades.filter("msg_id % 2 = 0"), root, 0)
+    update_bars(trades.filter("msg_id % 2 = 1"), root, 1)
+    once = sorted(read_bars(spark, root).collect(), key=str)
+    update_bars(trades.filter("msg_id % 2 = 1"), root, 1)
+    assert sorted(read_bars(spark, root).collect(), key=str) == once
+    assert sum(r.trades for r in once) == trades.count()
+
+
 def test_ingest_lands_each_message_once(spark, feed_parts, small_feed):
     root = tempfile.mkdtemp(prefix="ingest-")
     jobs.run_ingest(spark, feed_parts, root, max_files=1)
