@@ -390,6 +390,15 @@ def book_at_messages(msgs: DataFrame, probes: DataFrame,
     return _grouped(rows, R.book_at_probes, PROBE_SCHEMA).drop("chunk")
 
 
+def at_probes(msgs: DataFrame, probes: DataFrame, fn, schema: str,
+              chunk_messages: int = DEFAULT_CHUNK_MESSAGES) -> DataFrame:
+    """What ``fn`` makes of each chunk that holds a probe (exchange, symbol, msg_id); other chunks are not replayed.
+
+    A probe sees the book after all L2 messages up to its msg_id, that one included.
+    """
+    return _grouped(replay_rows(msgs, chunk_messages, probes=probes, wanted=F.lit(False)), fn, schema).drop("chunk")
+
+
 def book_at_instant(msgs: DataFrame, at_us: int | None = None) -> DataFrame:
     """Each instrument's full book right after its last L2 message received at or before
     ``at_us`` (epoch micros; default the latest L2 receipt). Columns as ``book_at_end``."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookline.functions import INSTRUMENT, instrument_join, ms_between
@@ -23,6 +23,7 @@ DEFAULT_MAX_GAP_SECONDS = 5
 # Width of the time buckets that split an instrument's rows for the gap check. It must not be
 # below the gap window, so that a predecessor two buckets back is never close enough to count.
 DEFAULT_GAP_BUCKET_SECONDS = 60
+_HOUR_US = 3_600_000_000
 
 
 def latest_time(rows: DataFrame, column: str = "receipt_ts") -> dt.datetime | None:
@@ -124,6 +125,31 @@ def sequence_gap_report(rows: DataFrame, **kw) -> DataFrame:
         F.max("gap_size").alias("max_gap_size"))
 
 
+def _hour(ts: str) -> Column:
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_HOUR_US)).cast("long") * F.lit(_HOUR_US)).alias("hour")
+
+
+def quality_history(l2: DataFrame, trades: DataFrame) -> DataFrame:
+    """Rows, latency, sequence gaps and the lead of L2 over trades, per instrument and UTC hour of event_ts.
+
+    Rows without an event_ts belong to no hour. A gap belongs to the hour of its later row, also if the earlier one lies
+    in the hour or day before. An hour without L2 rows has no latency and no gaps; lag_ms is NULL if either stream is
+    missing. Percentiles and counts are merged from partial ones, so a busy instrument's hour does not load one task.
+    """
+    keys = [*INSTRUMENT, "hour"]
+    l2, trades = (rows.filter(F.col("event_ts").isNotNull()) for rows in (l2, trades))
+    books = with_latency(l2).groupBy(*INSTRUMENT, _hour("event_ts")).agg(
+        F.count(F.lit(1)).alias("l2_rows"), F.avg("latency_ms").alias("avg_latency_ms"),
+        F.percentile_approx("latency_ms", 0.99).cast("long").alias("p99_latency_ms"), F.max("event_ts").alias("max_l2_ts"))
+    gaps = sequence_gaps(l2).groupBy(*INSTRUMENT, _hour("event_ts")).agg(F.count(F.lit(1)).alias("gap_events"))
+    dealt = trades.groupBy(*INSTRUMENT, _hour("event_ts")).agg(
+        F.count(F.lit(1)).alias("trade_rows"), F.max("event_ts").alias("max_trade_ts"))
+    both = instrument_join(instrument_join(books, gaps, "left", extra=["hour"]), dealt, "full", extra=["hour"])
+    counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("l2_rows", "trade_rows", "gap_events")}
+    return both.select(*keys, counts["l2_rows"], counts["trade_rows"], "avg_latency_ms", "p99_latency_ms", counts["gap_events"],
+                       ms_between("max_l2_ts", "max_trade_ts").alias("lag_ms"))
+
+
 def stream_freshness(rows: DataFrame, name: str = "max_ts") -> DataFrame:
     """Latest event time per instrument over all history (NULL when all are NULL)."""
     return rows.groupBy(*INSTRUMENT).agg(F.max("event_ts").alias(name))

@@ -360,6 +360,66 @@ def book_at_probes(pdf: pd.DataFrame) -> pd.DataFrame:
                                   floats=("best_bid", "best_ask")))
 
 
+def top_levels_at_probes(pdf: pd.DataFrame, n: int) -> pd.DataFrame:
+    """The ``n`` best levels of each side of the book as every probe finds it."""
+    pdf = _sorted_slice(pdf)
+    rows: list[tuple] = []
+    msg, kind = pdf["msg_id"].tolist(), pdf["kind"].tolist()
+
+    def emit(book: Book, a: int, b: int) -> None:
+        if kind[a] == PROBE:
+            rows.extend((msg[a], name, p, side.amount[p]) for name, side in (("bid", book.bids), ("ask", book.asks)) for p in side.top(n))
+
+    replay(pdf, emit=emit)
+    res = pd.DataFrame(rows, columns=["msg_id", "side", "price", "amount"])
+    return _with_keys(pdf, _typed(res, ints=("msg_id",), strings=("side",), floats=("price", "amount")))
+
+
+def fill_amounts(levels: list[tuple[float, float]], values: tuple[int, ...]) -> list[float | None]:
+    """The amount that an order of each value takes from ``levels`` (price and amount, best first), or None if they are
+    worth less. ``values`` ascend."""
+    out, taken, worth, i = [], 0.0, 0.0, 0
+    for value in values:
+        while i < len(levels) and worth + levels[i][0] * levels[i][1] < value:
+            taken += levels[i][1]
+            worth += levels[i][0] * levels[i][1]
+            i += 1
+        out.append(taken + (value - worth) / levels[i][0] if i < len(levels) else None)
+    return out
+
+
+def order_costs_at_probes(pdf: pd.DataFrame, values: tuple[int, ...], interval_us: int) -> pd.DataFrame:
+    """Per interval of receipt time, side and order value: the number of probes, how many books could fill the order,
+    and the sum of its costs against the mid price in basis points.
+
+    A probe follows the message it asks about, which leaves a two-sided book.
+    """
+    pdf = _sorted_slice(pdf)
+    receipt, kind = pdf["receipt_us"].tolist(), pdf["kind"].tolist()
+    sums: dict[tuple, list] = {}
+    now = 0
+
+    def emit(book: Book, a: int, b: int) -> None:
+        nonlocal now
+        if kind[a] != PROBE:
+            now = int(receipt[a] // interval_us) * interval_us
+            return
+        mid = (book.bids.best() + book.asks.best()) / 2
+        for name, side, sign in (("buy", book.asks, 1), ("sell", book.bids, -1)):
+            levels = [(p, side.amount[p]) for p in side.top(len(side))]
+            for value, amount in zip(values, fill_amounts(levels, values)):
+                total = sums.setdefault((now, name, value), [0, 0, 0.0])
+                total[0] += 1
+                if amount is not None:
+                    total[1] += 1
+                    total[2] += sign * 10_000 * (value / amount - mid) / mid
+
+    replay(pdf, emit=emit)
+    res = pd.DataFrame([(*key, *total) for key, total in sums.items()],
+                       columns=["interval_us", "side", "order_value", "samples", "filled", "cost"])
+    return _with_keys(pdf, _typed(res, ints=("interval_us", "order_value", "samples", "filled"), strings=("side",), floats=("cost",)))
+
+
 def _typed(df: pd.DataFrame, ints=(), strings=(), floats=()) -> pd.DataFrame:
     """Give result columns exact dtypes: nullable 64-bit integers, text, doubles.
 

@@ -16,8 +16,12 @@ from bookline import schemas
 from bookline.functions import INSTRUMENT, epoch_to_ts, instrument_join, lower_exchange, utc_date
 from bookline.operators import arbitrage as AR
 from bookline.operators import book as B
+from bookline.operators import checkpoints as CP
+from bookline.operators import drift as DR
 from bookline.operators import factors as FX
+from bookline.operators import gap_causes as GC
 from bookline.operators import normalize as N
+from bookline.operators import order_costs as OC
 from bookline.operators import outlook as OL
 from bookline.operators import quality as Q
 from bookline.operators import routing as RT
@@ -171,6 +175,28 @@ def venue_arbitrage(spark, data_dir, max_age_s: float = AR.DEFAULT_MAX_AGE):
     return AR.arbitrage_periods(OL.quotes_after_every_message(N.l2_messages(f)), max_age_s)
 
 
+def book_checkpoints(spark, data_dir):
+    """Store each instrument's full book at the end of every hour, partitioned by day; the rows stored.
+
+    ``checkpoints.restore_books`` gives the book at any later instant from these and the messages after them.
+    """
+    path = f"{work_dir(spark, 'book_checkpoints', fresh=True)}/books"
+    books = CP.hourly_books(l2_msgs(spark, data_dir))
+    books.withColumn("day", utc_date("hour")).write.partitionBy("day").parquet(path)
+    return spark.read.schema(books.schema).parquet(path).select(*books.columns)
+
+
+def book_drift_audit(spark, data_dir, depth: int = N.DEFAULT_DEPTH):
+    """How far each book had drifted from the exchange's own, seen at every snapshot after the first."""
+    return DR.drift_at_snapshots(l2_msgs(spark, data_dir), depth)
+
+
+def order_cost_curve(spark, data_dir, order_values: tuple[int, ...] = OC.ORDER_VALUES):
+    """What market orders of several values would have cost against the mid price, per instrument and hour."""
+    msgs = l2_msgs(spark, data_dir)
+    return OC.order_costs(msgs, FX.factor_throttle(msgs), order_values)
+
+
 def factor_signal_eval(spark, data_dir):
     """How well the sampled imbalance foretells the mid price 1, 10 and 60 seconds later, per instrument."""
     return OL.signal_report(OL.quotes_after_every_message(l2_msgs(spark, data_dir)))
@@ -345,6 +371,24 @@ def sequence_gap_detail(spark, data_dir):
     return Q.sequence_gaps(lookback_filter(spark, data_dir, column="event_ts"))
 
 
+def sequence_gap_causes(spark, data_dir):
+    """Every L2 sequence gap with its missing messages counted by what became of them."""
+    msgs = l2_msgs(spark, data_dir)
+    return GC.gap_causes(materialize(FX.l2_events(msgs), "l2_rows"), msgs, _bus_rows(spark, data_dir, "l2"))
+
+
+def landed_dq_history(spark, data_dir, tables: LandedTables | None = None):
+    """Latency, sequence gaps and stream alignment of landed tables, hour by hour.
+
+    Without ``tables``, which may come from an earlier run and are only read, the feed is landed first.
+    """
+    if tables is None:
+        root = work_dir(spark, "landed_dq_history")
+        feed_to_tables(spark, data_dir, root=root, prefix="history")
+        tables = LandedTables(spark, f"{root}/tables", prefix="history")
+    return Q.quality_history(tables.read("l2"), tables.read("trades"))
+
+
 def _kind_rows(spark, data_dir, kind):
     if kind == "l2":
         return l2_events(spark, data_dir)
