@@ -3,7 +3,8 @@
 Regular expressions propose spans; checksums confirm them (Luhn for payment cards, modulus 97 for
 bank accounts, number ranges for addresses); words nearby raise the score. E-mail addresses, IPs,
 cards and phone numbers stay once confirmed. Account numbers need their checksum, and credentials,
-which have none, are kept only if their form or the words before them support them.
+which have none, are kept only if their form or the words before them support them. What follows ``password:`` or
+``api_key=`` is a credential whatever characters it has, from six on.
 
 Everything is built-in Spark functions on one row at a time: no shuffle, no Python.
 """
@@ -39,6 +40,10 @@ def _account_pattern() -> str:
     return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(kinds)})(?![A-Za-z0-9])"
 
 
+# What is assigned to a name such as password, up to the next space, quote, comma or semicolon: \x22 and \x27 are quotes.
+_ASSIGNMENT = r"(?i:passwo?r?d|pwd|secret|token|api[_ -]?key|access[_ -]?key)[\x22\x27]? {0,2}[:=] {0,2}[\x22\x27]?"
+_ASSIGNED = rf"(?<=[:=\x22\x27 ])(?<={_ASSIGNMENT})[^\s\x22\x27,;:=][^\s\x22\x27,;]{{4,}}[^\s\x22\x27,;.!?)]"
+
 # Possessive repeats (++) match the same as greedy ones here and never recurse on long runs. Cards
 # are whole runs of digits with single separators, so the look-around only skips runs of wrong length.
 _PATTERNS = {
@@ -47,17 +52,18 @@ _PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "iban": _account_pattern(),
-    "credential": r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{16,}+",
+    "credential": rf"{_ASSIGNED}|(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{{16,}}+",
 }
 # What a text must hold before a pattern is tried on it.
 _NEEDED = {"email": "contains(_text, '@')", "ip": "_text rlike '[0-9]\\\\.[0-9]'",
            "card": "_text rlike '[0-9][ 0-9-]{11}'", "phone": "_text rlike '[+][0-9]'",
-           "iban": "_text rlike '[A-Z]{2}[0-9]{2}'", "credential": "_text rlike '[A-Za-z0-9]{16}'"}
+           "iban": "_text rlike '[A-Z]{2}[0-9]{2}'",
+           "credential": f"_text rlike '[A-Za-z0-9]{{16}}' or _text rlike r'{_ASSIGNMENT}'"}
 # Score of a confirmed span, and words within 40 characters before it that add to the score.
 _SCORE = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.6, "iban": 0.8, "credential": 0.2}
 _CONTEXT = {"email": "mail|contact|write", "ip": r"\\bip\\b|address|host|server", "card": "card|visa|credit|pay",
             "phone": "phone|call|tel|mobile|fax", "iban": "iban|account|bank",
-            "credential": "password|passwd|secret|token|api.?key|access.?key"}
+            "credential": "password|passwd|pwd|secret|token|api.?key|access.?key"}
 
 
 def _luhn(digits: str) -> str:

@@ -23,7 +23,7 @@ MAX_TRAINING_DOCUMENTS = 8000
 MIN_DOCUMENTS = 5
 # Words get a rate only if their share of the offending documents is more than this many times that of the clean ones.
 MIN_RATIO = 2.0
-# Pull of the rates towards zero, in documents without the offence.
+# Pull of the rates towards zero, in sentences without the offence.
 PULL = 2.0
 # Rates below this are dropped, so that long clean documents don't add up to an offence.
 MIN_RATE = 0.2
@@ -37,7 +37,7 @@ def fit_rates(texts: list[str], labels: np.ndarray) -> tuple[dict[str, float], f
     """Word rates and leak from texts and 0/1 labels. Repeated texts count once.
 
     Fitted by expectation-maximisation: a rate becomes the offences expected of its word, given the labels,
-    per document that holds it, which never lowers the likelihood. Without both labels
+    per sentence that holds it, which never lowers the likelihood. Without both labels
     there are no rates, and the leak is the share of label 1.
     """
     unique = {}
@@ -47,17 +47,23 @@ def fit_rates(texts: list[str], labels: np.ndarray) -> tuple[dict[str, float], f
     share = float(np.clip(y.mean(), 0.001, 0.999)) if len(y) else 0.001
     if y.all() or not y.any():
         return {}, -np.log1p(-share)
-    words, docs, names = [], [], {}
+    words, docs, first, names = [], [], [], {}
     for i, text in enumerate(unique):
-        found = set(_WORD.findall(text.lower()))
-        words += [names.setdefault(w, len(names)) for w in found]
-        docs += [i] * len(found)
-    w, d = np.array(words), np.array(docs)
+        seen = set()
+        for sentence in _SENTENCE_END.split(text.lower()):
+            found = set(_WORD.findall(sentence))
+            words += [names.setdefault(w, len(names)) for w in found]
+            docs += [i] * len(found)
+            first += [w not in seen for w in found]
+            seen |= found
+    w, d, first = np.array(words, int), np.array(docs, int), np.array(first, bool)
     # A word that offends is commoner among offending documents than among clean ones, so the others can be left out.
-    n, n_bad = np.bincount(w, minlength=len(names)), np.bincount(w, y[d], minlength=len(names))
+    n, n_bad = np.bincount(w[first], minlength=len(names)), np.bincount(w[first], y[d[first]], minlength=len(names))
     usable = (n >= MIN_DOCUMENTS) & (n_bad * (~y).sum() > MIN_RATIO * (n - n_bad) * y.sum())
     keep = usable[w]
     w, d = w[keep], d[keep]
+    # Scores add a word's rate for each sentence that holds it, and so does the fit.
+    n = np.bincount(w, minlength=len(names))
     rate, leak = np.where(usable, 0.5, 0.0), share
     for _ in range(_ROUNDS):
         total = leak + np.bincount(d, rate[w], minlength=len(y))
