@@ -88,7 +88,11 @@ def _may_match(seeds: np.ndarray, seed_filter: np.ndarray) -> np.ndarray:
 
 
 def _stretches(docs: DataFrame, seed_filter: np.ndarray, masks: list[int]) -> DataFrame:
-    """Parts of documents around windows that the filter lets pass: doc_id, first word, words and hits."""
+    """Parts of documents around windows that the filter lets pass: doc_id, first word, words and hits.
+
+    The hits within each MAX_WINDOW words share a part, which reaches MAX_WINDOW words further on both sides: a
+    passage that leaks holds a hit, so it lies inside. No part grows with the number of passages in a text.
+    """
     kind = pa.list_(pa.struct([("seed", pa.int64()), ("place", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,9 +109,10 @@ def _stretches(docs: DataFrame, seed_filter: np.ndarray, masks: list[int]) -> Da
                 if not hits:
                     continue
                 hits.sort()
-                groups = np.flatnonzero(np.diff([at for at, _ in hits], prepend=-MAX_WINDOW * 9) > MAX_WINDOW)
-                docs_of = np.searchsorted(first, [at for at, _ in hits], "right") - 1
-                groups = np.union1d(groups, np.flatnonzero(np.diff(docs_of, prepend=-1)))
+                places = np.array([at for at, _ in hits])
+                docs_of = np.searchsorted(first, places, "right") - 1
+                cells = (places - first[docs_of]) // MAX_WINDOW
+                groups = np.flatnonzero((np.diff(docs_of, prepend=-1) != 0) | (np.diff(cells, prepend=-1) != 0))
                 for a, b in zip(groups.tolist(), [*groups[1:].tolist(), len(hits)], strict=True):
                     doc = int(docs_of[a])
                     start = max(int(first[doc]), hits[a][0] - MAX_WINDOW)

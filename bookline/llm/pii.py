@@ -92,27 +92,41 @@ def _confirmed(kind: str) -> str:
     }[kind]
 
 
+def _folded(items: str, state: str, step: str, kind: str) -> str:
+    """SQL: what ``step`` appends to ``a.out``, an array of ``kind``, for each item ``m`` in turn; ``a.s`` is its state.
+
+    Results are gathered in blocks, so that time grows in proportion to the items and not with their square.
+    """
+    size = 256
+    return (f"element_at(transform(array({items}), p -> aggregate(sequence(0, size(p) div {size}),"
+            f" struct({state} as s, cast(array() as array<array<{kind}>>) as out),"
+            f" (b, k) -> aggregate(slice(p, k * {size} + 1, {size}), struct(b.s as s, cast(array() as array<{kind}>) as out),"
+            f" (a, m) -> {step}, x -> struct(x.s as s, concat(b.out, array(x.out)) as out)), b -> flatten(b.out))), 1)")
+
+
 def _matches(kind: str) -> str:
-    """SQL: the leftmost non-overlapping matches in ``_text`` with their offsets in code points.
+    """SQL: the leftmost non-overlapping matches in ``_text`` with their offsets in code points and the 40
+    characters before them.
 
     The text is split at the matches; the lengths of gaps and matches before one add up to its start.
     """
     pattern = "r'" + _PATTERNS[kind] + "'"
-    return (f"aggregate(zip_with(regexp_extract_all(_text, {pattern}, 0), split(_text, {pattern}),"
-            " (found, gap) -> struct(found, gap)),"
-            " struct(0 as at, cast(array() as array<struct<found: string, start: int, end: int>>) as out),"
-            " (a, m) -> if(m.found is null, a, struct(a.at + length(m.gap) + length(m.found) as at,"
-            " concat(a.out, array(struct(m.found as found, a.at + length(m.gap) as start,"
-            " a.at + length(m.gap) + length(m.found) as end))) as out)), a -> a.out)")
+    pairs = (f"zip_with(regexp_extract_all(_text, {pattern}, 0), split(_text, {pattern}),"
+             " (found, gap) -> struct(found, gap))")
+    start = "a.s.at + length(m.gap)"
+    step = (f"if(m.found is null, a, struct(struct({start} + length(m.found) as at,"
+            " right(concat(a.s.tail, m.gap, m.found), 40) as tail) as s,"
+            f" concat(a.out, array(struct(m.found as found, {start} as start, {start} + length(m.found) as end,"
+            " right(concat(a.s.tail, m.gap), 40) as before))) as out))")
+    return _folded(pairs, "struct(0 as at, '' as tail)", step, "struct<found: string, start: int, end: int, before: string>")
 
 
 def _scored(kind: str) -> str:
-    before = "lower(substr(_text, greatest(m.start - 39, 1), least(m.start, 40)))"
     own = f"{_SCORE[kind]}D"
     if kind == "credential":
         own = "if(m.found rlike '^AKIA[A-Z0-9]{16}$', 0.8D, 0.2D)"
     return (f"transform(filter({_matches(kind)}, m -> {_confirmed(kind)}), m -> struct('{kind}' as kind,"
-            f" m.start as start, m.end as end, least(1D, {own} + if({before} rlike '{_CONTEXT[kind]}', 0.4D, 0D))"
+            f" m.start as start, m.end as end, least(1D, {own} + if(lower(m.before) rlike '{_CONTEXT[kind]}', 0.4D, 0D))"
             " as score))")
 
 
@@ -120,15 +134,29 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``spans``, an array of (kind, start, end, score) in the order of KINDS, then of start.
 
     Offsets count code points and the end is exclusive. Spans of different kinds may overlap. A NULL
-    or empty text has no spans; all other columns pass through.
+    or empty text has no spans; other columns pass through, except that ``spans`` replaces one of that name.
     """
-    out = docs.withColumn("_text", F.coalesce(F.col("text"), F.lit("")))
+    others = [c for c in docs.columns if c not in ("text", "spans")]
+    out = docs.select(F.struct(*others).alias("_row"), "text", F.coalesce(F.col("text"), F.lit("")).alias("_text"))
     none = "cast(array() as array<struct<kind: string, start: int, end: int, score: double>>)"
     for kind in KINDS:
         out = out.withColumn(f"_{kind}", F.expr(f"if({_NEEDED[kind]}, {_scored(kind)}, {none})"))
     found = F.concat(*[F.col(f"_{k}") for k in KINDS])
-    return out.withColumn("spans", F.filter(found, lambda s: s["score"] >= MIN_SCORE)).drop(
-        "_text", *[f"_{k}" for k in KINDS])
+    passed = [F.col("_row")[c].alias(c) if c in others else F.col(c) for c in docs.columns if c != "spans"]
+    return out.select(*passed, F.filter(found, lambda s: s["score"] >= MIN_SCORE).alias("spans"))
+
+
+def _masked() -> str:
+    """SQL: ``text`` with its ``spans`` masked. The text is cut into blocks, so that no span is looked for from the start."""
+    size = 4096
+    between = (f"substr(array_join(slice(t, a.s div {size} + 1, m.start div {size} - a.s div {size} + 1), ''),"
+               f" a.s % {size} + 1, m.start - a.s)")
+    step = (f"struct(greatest(a.s, m.end) as s, if(m.start < a.s, a.out, concat(a.out, array(concat({between},"
+            " '[', upper(m.kind), ']')))) as out)")
+    ordered = "array_sort(transform(spans, s -> struct(s.start as start, s.end as end, s.kind as kind)))"
+    return (f"if(size(spans) = 0, text, element_at(transform(array(regexp_extract_all(text, r'(?s).{{1,{size}}}', 0)), t ->"
+            f" concat(array_join({_folded(ordered, '0', step, 'string')}, ''),"
+            " substr(text, array_max(transform(spans, s -> s.end)) + 1))), 1))")
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -137,12 +165,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     A NULL text stays NULL; ``n_chars``, if there, follows the new text, and other columns stay as they are.
     """
     found = find_personal_data(docs.select(F.struct(*docs.columns).alias("_row"), "text"))
-    masked = F.expr(
-        "if(size(spans) = 0, text, aggregate(array_sort(transform(spans, s -> struct(s.start as start,"
-        " s.end as end, s.kind as kind))), struct(0 as at, '' as out), (a, s) -> struct("
-        "greatest(a.at, s.end) as at, if(s.start < a.at, a.out, concat(a.out, substr(text, a.at + 1,"
-        " s.start - a.at), '[', upper(s.kind), ']')) as out), a -> concat(a.out, substr(text, a.at + 1))))")
-    found = found.select("_row", masked.alias("text"))
+    found = found.select("_row", F.expr(_masked()).alias("text"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return found.select(*(new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns))
 

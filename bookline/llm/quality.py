@@ -39,8 +39,8 @@ def _text_lines(text: str) -> str:
 
 
 def _line_key(line: str) -> str:
-    """SQL: hash of a line without its case and outer spaces."""
-    return f"xxhash64(lower(trim({line})))"
+    """SQL: hash of a line without its case and outer white space."""
+    return f"xxhash64(lower(trim(both ' \t\n\x0b\x0c\r' from {line})))"
 
 
 def _n_words(text: str) -> str:
@@ -52,7 +52,8 @@ def frequent_lines(docs: DataFrame, max_share: float = MAX_SHARE,
                    min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Per source, the keys of the lines above the limit: ``source, frequent_lines``.
 
-    Documents without text count neither as documents nor as copies. A NULL source is a source.
+    Documents without text count neither as documents nor as copies. A NULL source is a source. The lists are
+    written, so that a join with them is planned by their true size.
     """
     texts = docs.where(F.col("text").isNotNull()).select(
         F.col("source").alias("source"), F.unhex(F.md5(F.col("text"))).alias("text_key"),
@@ -67,7 +68,7 @@ def frequent_lines(docs: DataFrame, max_share: float = MAX_SHARE,
     frequent = (counts.where(F.col("line").isNotNull())
                 .join(totals, F.col("source").eqNullSafe(F.col("_source")))
                 .where(F.col("n") > F.lit(float(max_share)) * F.col("n_docs")))
-    return frequent.groupBy("source").agg(F.collect_list("line").alias("frequent_lines"))
+    return materialize(frequent.groupBy("source").agg(F.collect_list("line").alias("frequent_lines")), "frequent-lines")
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
@@ -96,11 +97,14 @@ def judge_documents(docs: DataFrame, frequent: DataFrame, min_kept_share: float
 
     Added columns: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_frequent_words
     (words in removed lines), base_failed, kept and clean_text. A NULL text counts as empty and
-    fails; repeated rows are judged alike; other columns pass through.
+    fails; repeated rows are judged alike; other columns pass through, except that an added column replaces
+    one of the same name.
     """
     source = frequent.select(F.col("source").alias("_source"), F.col("frequent_lines").alias("_frequent"))
-    # The planner broadcasts the short per-source lists when they are small and shuffles otherwise.
-    joined = docs.join(source, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    # The planner broadcasts the per-source lists if their files are small, so that texts stay where they are.
+    others = [c for c in docs.columns if c not in ("source", "text")]
+    rows = docs.select(F.struct(*others).alias("_row"), "source", "text")
+    joined = rows.join(source, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
     text = F.coalesce(F.col("text"), F.lit(""))
     counted = (joined.withColumn("_text", text)
                .withColumn("_words", F.expr(f"filter(split(_text, '{_SPACE}'), w -> w <> '')"))
@@ -123,8 +127,9 @@ def judge_documents(docs: DataFrame, frequent: DataFrame, min_kept_share: float
                   f" l -> not array_contains(_frequent, {_line_key('l')})), '\\n'))")))
     # A filter on the verdict must not be pushed below this point, where it would be worked out again for
     # every word; it can't pass the generator.
-    counts = F.struct(*COUNTS, "base_failed", "kept", "clean_text")
-    return judged.select(*docs.columns, F.inline(F.array(counts)))
+    added = (*COUNTS, "base_failed", "kept", "clean_text")
+    passed = [F.col("_row")[c].alias(c) if c in others else F.col(c) for c in docs.columns if c not in added]
+    return judged.select(*passed, F.inline(F.array(F.struct(*added))))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:

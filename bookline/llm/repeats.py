@@ -30,6 +30,8 @@ LENGTH = 400
 _GRAM = LENGTH // 2
 # Starts per cell: as many as one anchor can have, then fewer, then single ones.
 _WIDTHS = (LENGTH - _GRAM + 1, 16, 1)
+# Tasks over which the cells of a very common passage are dealt.
+_SPREAD = 256
 _KEY = ["key", "more_key"]
 _CELLS = "key long, more_key long, anchor long, low long, high long, core long, hull long, place long"
 
@@ -137,17 +139,35 @@ def _cells(texts: DataFrame, width: int) -> DataFrame:
     return map_batches(texts, cut, _CELLS)
 
 
+def _most_frequent(counts: DataFrame, key: str) -> list[int]:
+    """The _SPREAD keys with the largest ``n``: every key that has over one in _SPREAD of all rows is among them."""
+    return [r[0] for r in counts.orderBy(F.desc("n")).limit(_SPREAD).select(key).collect()]
+
+
+def _join_spread(cells: DataFrame, facts: DataFrame, on: list[str], frequent: list[int]) -> DataFrame:
+    """Inner join with ``facts``, one row for each value of ``on``. Cells whose last key is ``frequent`` are dealt
+    over _SPREAD tasks, and their fact is repeated for each."""
+    is_frequent = F.col(on[-1]).isin(frequent)
+    part = F.when(is_frequent, F.pmod(F.col("place"), F.lit(_SPREAD)).cast("int")).otherwise(0)
+    parts = F.when(is_frequent, F.sequence(F.lit(0), F.lit(_SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    return cells.withColumn("part", part).join(facts.withColumn("part", F.explode(parts)), [*on, "part"]).drop("part")
+
+
 def _refined(cells: DataFrame) -> DataFrame:
     """The cells that share their core, with ``repeated`` (all their starts are) and ``open`` (look closer).
 
     Copies of a text give the same place and count once. One cell of each repeated hull stays open as long as
     other cells share its core, since they may share a part of it.
     """
-    cores = cells.groupBy("core").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a < b").select("core")
-    shared = materialize(cells.join(cores, "core", "left_semi").distinct(), "shared-cells")
+    cores = materialize(cells.groupBy("core").agg(F.min("place").alias("a"), F.max("place").alias("b"), F.count("*").alias("n"))
+                        .where("a < b").select("core", "n"), "shared-cores")
+    common = _most_frequent(cores, "core")
+    shared = materialize(_join_spread(cells, cores.select("core"), ["core"], common).distinct(), "shared-cells")
     hulls = shared.groupBy("core", "hull").agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"))
     mixed_cores = hulls.groupBy("core").agg((F.min("hull") < F.max("hull")).alias("differ"))
-    judged = shared.join(hulls, ["core", "hull"]).join(mixed_cores, "core")
+    # A common hull has a common core.
+    common_hulls = _most_frequent(shared.where(F.col("core").isin(common)).groupBy("hull").agg(F.count("*").alias("n")), "hull")
+    judged = _join_spread(_join_spread(shared, hulls, ["core", "hull"], common_hulls), mixed_cores, ["core"], common)
     repeated = F.col("first_place") < F.col("last_place")
     return judged.select(*_KEY, "anchor", "low", "high", repeated.alias("repeated"),
                          (F.col("differ") & (~repeated | (F.col("place") == F.col("first_place")))).alias("open"))
@@ -178,7 +198,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per distinct text with a repeated passage: key, more_key, n_removed, n_spans and kept (bytes).
 
     A byte goes if a 400-byte string that covers it also starts anywhere else, in the same text or another.
-    A text that occurs several times and has 400 bytes goes as a whole.
+    A text that occurs several times and has 400 bytes goes as a whole. A NULL text counts as empty and has none.
     """
     keyed = _with_keys(docs)
     first = _refined(_cells(keyed, _WIDTHS[0]))

@@ -252,8 +252,10 @@ def test_repeated_passages(docs, texts):
         for p in range(len(d) - 399):
             if seen[d[p:p + 400]] > 1:
                 gone[p:p + 400] = True
-        kept = bytes(cut[keys[i]].kept) if keys[i] in cut else d
-        assert kept == np.frombuffer(d, np.uint8)[~gone].tobytes()
+        runs = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
+        found = cut.get(keys[i])
+        assert (found.n_removed, found.n_spans) == (gone.sum(), runs) if found else not runs
+        assert (bytes(found.kept) if found else d) == np.frombuffer(d, np.uint8)[~gone].tobytes()
 
 
 def test_empty_tables(spark, docs):
