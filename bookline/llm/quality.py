@@ -52,8 +52,7 @@ def frequent_lines(docs: DataFrame, max_share: float = MAX_SHARE,
                    min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Per source, the keys of the lines above the limit: ``source, frequent_lines``.
 
-    Documents without text count neither as documents nor as copies. A NULL source is a source. The lists are
-    written, so that a join with them is planned by their true size.
+    Documents without text count neither as documents nor as copies. A NULL source is a source.
     """
     texts = docs.where(F.col("text").isNotNull()).select(
         F.col("source").alias("source"), F.unhex(F.md5(F.col("text"))).alias("text_key"),
@@ -68,7 +67,7 @@ def frequent_lines(docs: DataFrame, max_share: float = MAX_SHARE,
     frequent = (counts.where(F.col("line").isNotNull())
                 .join(totals, F.col("source").eqNullSafe(F.col("_source")))
                 .where(F.col("n") > F.lit(float(max_share)) * F.col("n_docs")))
-    return materialize(frequent.groupBy("source").agg(F.collect_list("line").alias("frequent_lines")), "frequent-lines")
+    return frequent.groupBy("source").agg(F.collect_list("line").alias("frequent_lines"))
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
@@ -100,8 +99,10 @@ def judge_documents(docs: DataFrame, frequent: DataFrame, min_kept_share: float
     fails; repeated rows are judged alike; other columns pass through, except that an added column replaces
     one of the same name.
     """
-    source = frequent.select(F.col("source").alias("_source"), F.col("frequent_lines").alias("_frequent"))
-    # The planner broadcasts the per-source lists if their files are small, so that texts stay where they are.
+    # The lists are written first: the planner then knows their size and broadcasts them if they are small, so
+    # that texts stay where they are.
+    source = materialize(frequent.select(F.col("source").alias("_source"), F.col("frequent_lines").alias("_frequent")),
+                         "frequent-lines")
     others = [c for c in docs.columns if c not in ("source", "text")]
     rows = docs.select(F.struct(*others).alias("_row"), "source", "text")
     joined = rows.join(source, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
