@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from bookline import schemas
 from bookline.functions import INSTRUMENT, epoch_to_ts, instrument_join, lower_exchange, utc_date
 from bookline.operators import arbitrage as AR
+from bookline.operators import backtest as BT
 from bookline.operators import book as B
 from bookline.operators import checkpoints as CP
 from bookline.operators import drift as DR
 from bookline.operators import factors as FX
+from bookline.operators import forecast as FC
 from bookline.operators import gap_causes as GC
 from bookline.operators import normalize as N
 from bookline.operators import order_costs as OC
@@ -202,6 +204,18 @@ def factor_signal_eval(spark, data_dir):
     return OL.signal_report(OL.quotes_after_every_message(l2_msgs(spark, data_dir)))
 
 
+def mid_move_forecast(spark, data_dir, split: dt.datetime | None = None):
+    """Whether each factor sample's mid price next rose or fell, and the probability that a model gave a rise."""
+    return FC.mid_move_forecast(OL.quotes_after_every_message(l2_msgs(spark, data_dir)), split)
+
+
+def backtest_dataset(spark, data_dir, max_age_s: float = BT.DEFAULT_MAX_AGE_SECONDS):
+    """Each factor sample with the latest trade and ticker price before it and the volume since the previous one."""
+    samples = materialize(FX.factor_rows(FX.sampled_quotes(l2_msgs(spark, data_dir))), "samples")
+    f = feed(spark, data_dir)
+    return BT.backtest_rows(samples, N.trade_events(f), N.ticker_events(f), max_age_s)
+
+
 def trade_tick_features(spark, data_dir):
     """Each trade with mid price and spread of the book it met, and its distance from the mid price."""
     trades = trade_events(spark, data_dir)
