@@ -63,3 +63,9 @@ def _ids(df):
 def test_throttle(spark, folder, sampled, chunk):
     msgs = B.prepare(N.l2_messages(read_feed(spark, f"{folder}/feed_msgs.parquet")), chunk)
     assert _ids(FX.factor_throttle(msgs, chunk_messages=chunk)) == sampled
+
+
+def test_factor_events(spark, folder, model, sampled):
+    quotes = model["quotes"].set_index("msg_id")
+    rows = {r.msg_id: (r.best_bid, r.best_ask) for r in batch.factor_events(spark, folder).collect()}
+    assert rows == {m: (quotes.best_bid[m], quotes.best_ask[m]) for m in sampled}
