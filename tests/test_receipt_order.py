@@ -69,3 +69,7 @@ def test_factor_events(spark, folder, model, sampled):
     quotes = model["quotes"].set_index("msg_id")
     rows = {r.msg_id: (r.best_bid, r.best_ask) for r in batch.factor_events(spark, folder).collect()}
     assert rows == {m: (quotes.best_bid[m], quotes.best_ask[m]) for m in sampled}
+
+
+def test_topics_of_samples(spark, folder, sampled):
+    assert _ids(batch.topic_route(spark, folder).where("topic = 'crypto.okx.factors'")) == sampled
