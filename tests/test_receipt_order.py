@@ -73,3 +73,10 @@ def test_factor_events(spark, folder, model, sampled):
 
 def test_topics_of_samples(spark, folder, sampled):
     assert _ids(batch.topic_route(spark, folder).where("topic = 'crypto.okx.factors'")) == sampled
+
+
+def test_published_factors(spark, folder, model, sampled):
+    found = batch.bus_publish(spark, folder).where("topic = 'crypto.okx.factors'")
+    quotes = model["quotes"].set_index("msg_id")
+    assert sorted(float(r[0]) for r in found.select(F.get_json_object("value", "$.best_bid")).collect()) == sorted(
+        quotes.best_bid[sampled])
