@@ -80,3 +80,11 @@ def test_published_factors(spark, folder, model, sampled):
     quotes = model["quotes"].set_index("msg_id")
     assert sorted(float(r[0]) for r in found.select(F.get_json_object("value", "$.best_bid")).collect()) == sorted(
         quotes.best_bid[sampled])
+
+
+def test_backtest_rows(spark, folder, sampled):
+    rows = batch.backtest_dataset(spark, folder).collect()
+    assert sorted(r.msg_id for r in rows) == sampled
+    # Every trade buys 1, and counts at the next sample of its instrument.
+    ends = [max(m for m in sampled if m % 2 == i) for i in (0, 1)]
+    assert sum(r.buy_volume for r in rows) == sum(m < ends[m % 2] for m in range(104, 500, 5))
