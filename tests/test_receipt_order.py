@@ -88,3 +88,8 @@ def test_backtest_rows(spark, folder, sampled):
     # Every trade buys 1, and counts at the next sample of its instrument.
     ends = [max(m for m in sampled if m % 2 == i) for i in (0, 1)]
     assert sum(r.buy_volume for r in rows) == sum(m < ends[m % 2] for m in range(104, 500, 5))
+
+
+def test_order_costs_count_every_sample(spark, folder, sampled):
+    rows = batch.order_cost_curve(spark, folder).where("side = 'buy' and order_value = 1000")
+    assert rows.agg(F.sum("samples")).first()[0] == len(sampled)
