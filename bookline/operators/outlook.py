@@ -35,7 +35,7 @@ def quotes_after_every_message(msgs: DataFrame, chunk_messages: int = B.DEFAULT_
 
 def with_later_mid(rows: DataFrame, quotes: DataFrame) -> DataFrame:
     """``rows`` (exchange, symbol, receipt_us, target_us and more) with ``later_mid``: the mid price after the
-    instrument's last L2 message received by target_us.
+    instrument's last L2 message, by msg_id, received by target_us.
 
     Rows are left out if that book has an empty side, or if no L2 message of the instrument was received at or after
     target_us, since nothing then shows that the book still stood.
@@ -43,7 +43,7 @@ def with_later_mid(rows: DataFrame, quotes: DataFrame) -> DataFrame:
     ends = quotes.groupBy(*INSTRUMENT).agg(F.max("receipt_us").alias("last_receipt_us"))
     within = instrument_join(rows, broadcast_if_small(ends)).where("target_us <= last_receipt_us").drop("last_receipt_us")
     events = quotes.select(*INSTRUMENT, F.col("receipt_us").alias("target_us"), "msg_id", "best_bid", "best_ask")
-    found = latest_at(within, events, "target_us", _TIME_CELL, "later")
+    found = latest_at(within, events, "target_us", _TIME_CELL, "later", newest=True)
     return found.withColumn("later_mid", _mid("later.")).drop("later").where("later_mid is not null")
 
 

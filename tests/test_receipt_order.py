@@ -93,3 +93,24 @@ def test_backtest_rows(spark, folder, sampled):
 def test_order_costs_count_every_sample(spark, folder, sampled):
     rows = batch.order_cost_curve(spark, folder).where("side = 'buy' and order_value = 1000")
     assert rows.agg(F.sum("samples")).first()[0] == len(sampled)
+
+
+def test_signal_report_takes_the_newest_book(spark, folder, model, sampled):
+    """The book at an instant is that of the greatest msg_id received by then, whatever was received last."""
+    feed = pd.read_parquet(f"{folder}/feed_msgs.parquet")
+    receipt = {r.msg_id: micros(r.receipt_timestamp) for r in feed.itertuples()}
+    quotes = model["quotes"].set_index("msg_id")
+    mid = (quotes.best_bid + quotes.best_ask) / 2
+    signs = {}
+    for m in sampled:
+        line = [q for q in quotes.index if q % 2 == m % 2]
+        total = quotes.bid_volume[m] + quotes.ask_volume[m]
+        for horizon in OL.HORIZONS:
+            at = receipt[m] + horizon * 1_000_000
+            if max(receipt[q] for q in line) >= at:
+                change = mid[max(q for q in line if receipt[q] <= at)] - mid[m]
+                signs.setdefault((m % 2, horizon), []).append(np.sign(change * (quotes.bid_volume[m] - quotes.ask_volume[m]) / total))
+    expected = {k: (len(v), np.mean([s > 0 for s in v if s]) if any(v) else None) for k, v in signs.items()}
+    found = {(int(r.symbol is None), r.horizon_s): (r.samples, r.hit_rate) for r in batch.factor_signal_eval(spark, folder).collect()}
+    assert found.keys() == expected.keys()
+    assert all(found[k] == pytest.approx(expected[k]) for k in expected)
