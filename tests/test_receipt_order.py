@@ -114,3 +114,7 @@ def test_signal_report_takes_the_newest_book(spark, folder, model, sampled):
     found = {(int(r.symbol is None), r.horizon_s): (r.samples, r.hit_rate) for r in batch.factor_signal_eval(spark, folder).collect()}
     assert found.keys() == expected.keys()
     assert all(found[k] == pytest.approx(expected[k]) for k in expected)
+
+
+def test_handover(spark, folder, sampled):
+    assert _ids(streams.live_book_handover(spark, folder)) == sampled
