@@ -118,3 +118,14 @@ def test_signal_report_takes_the_newest_book(spark, folder, model, sampled):
 
 def test_handover(spark, folder, sampled):
     assert _ids(streams.live_book_handover(spark, folder)) == sampled
+
+
+def test_forecast_rows(spark, folder, model, sampled):
+    quotes = model["quotes"].set_index("msg_id")
+    mid = quotes.best_bid + quotes.best_ask
+    expected = {}
+    for m in sampled:
+        later = [q for q in quotes.index if q > m and q % 2 == m % 2 and mid[q] != mid[m]]
+        if later:
+            expected[m] = bool(mid[min(later)] > mid[m])
+    assert {r.msg_id: r.up for r in batch.mid_move_forecast(spark, folder).collect()} == expected
