@@ -32,7 +32,7 @@ def drift_at_snapshots(msgs: DataFrame, depth: int = DEFAULT_DEPTH, chunk_messag
     seen = snapshots.select(*INSTRUMENT, F.col("msg_id").alias("snapshot"), F.explode(F.array(
         F.struct((F.col("msg_id") - 1).alias("msg_id"), F.lit(False).alias("true_book")),
         F.struct("msg_id", F.lit(True).alias("true_book")))).alias("p")).select(*INSTRUMENT, "snapshot", "p.*")
-    levels = B.at_probes(msgs, seen.select(*INSTRUMENT, "msg_id").distinct(), lambda p: R.top_levels_at_probes(p, depth), _LEVELS, chunk_messages)
+    levels = B.at_probes(msgs, seen.select(*INSTRUMENT, "msg_id").distinct(), lambda p, book: R.top_levels_at_probes(p, book, depth), _LEVELS, chunk_messages)
     books = instrument_join(seen, levels, extra=["msg_id"])
     actual, rebuilt = (F.max(F.when(F.col("true_book") == t, F.col("amount"))) for t in (True, False))
     prices = books.groupBy("snapshot", "side", "price").agg(actual.alias("actual"), rebuilt.alias("rebuilt"))

@@ -26,7 +26,7 @@ def order_costs(msgs: DataFrame, samples: DataFrame, order_values: tuple[int, ..
     are added up during the replay, so no book leaves its task.
     """
     values = tuple(sorted(set(order_values)))
-    sums = B.at_probes(msgs, samples, lambda p: R.order_costs_at_probes(p, values, _HOUR_US), _SUMS, chunk_messages)
+    sums = B.at_probes(msgs, samples, lambda p, book: R.order_costs_at_probes(p, book, values, _HOUR_US), _SUMS, chunk_messages)
     return sums.groupBy(*INSTRUMENT, "interval_us", "side", "order_value").agg(
         F.sum("samples").alias("samples"), F.sum("filled").alias("filled"), F.sum("cost").alias("cost")).select(
         *INSTRUMENT, F.timestamp_micros("interval_us").alias("hour"), "side", "order_value", "samples", "filled",
