@@ -61,6 +61,14 @@ def test_landing_twice_replaces_the_tables(spark, odd):
         assert sum(r[-1] for r in second if r[0] == kind) == rows.filter(F.col("exchange").isin("binance", "okx")).count()
 
 
+def test_rows_to_land_are_worked_out_once(spark, odd):
+    """The rows are read several times while they land; copies are dropped before they are stored."""
+    rows, _ = batch.build_tables(spark, odd)
+    for kind in ("trades", "ticker", "factors"):
+        assert "Aggregate" not in rows[kind]._jdf.queryExecution().optimizedPlan().toString()
+        assert rows[kind].count() == rows[kind].select("msg_id").distinct().count() > 0
+
+
 def test_writing_twice_appends(spark, odd, l2_rows):
     def written() -> int:
         return LandedTables(spark, f"{work_dir(spark, 'partitioned_write')}/tables", prefix="partitioned_write").read("l2").count()
