@@ -41,3 +41,18 @@ def test_pieces_give_what_the_whole_slice_gives(size):
     expected = pd.concat(expected)[found.columns]
     assert len(found) > 200 and longest <= size + 7
     pd.testing.assert_frame_equal(found.reset_index(drop=True), expected.reset_index(drop=True), check_dtype=False)
+
+
+@pytest.mark.parametrize("size", [5, 64, 10_000])
+def test_levels_and_quotes_together_are_those_found_apart(size):
+    rows = _slices().assign(checksum=None, seq_id=7, event_us=1, receipt_us=2, book_event_us=3)
+
+    def found(fn):
+        return pd.concat(R.replay_slices((rows[i:i + size] for i in range(0, len(rows), size)), fn), ignore_index=True)
+
+    both = found(R.filtered_levels_and_quotes)
+    assert both["checksum"].map(lambda v: v is None).all()
+    for tag, fn in (("level", R.depth_filtered_levels), ("quote", R.quotes_after_messages)):
+        part = found(fn)
+        assert len(part) > 50
+        pd.testing.assert_frame_equal(both[both["tag"] == tag][part.columns].reset_index(drop=True), part, check_dtype=False)
