@@ -12,6 +12,7 @@ from bookline.operators import book as B
 from bookline.operators import factors as FX
 from bookline.operators import normalize as N
 from bookline.operators import routing as RT
+from bookline.plans import batch
 from bookline.sources import bus as BUS
 from bookline.sources.feed import read_feed
 from bookline.sources.tables import LandedTables
@@ -40,6 +41,14 @@ def test_table_life_cycle(spark, data_root):
     assert tables.read("trades").count() == rows.count()
 
 
+def test_reset_leaves_empty_tables(spark, data_root):
+    """The result is made in the JVM: rows made in Python would start workers beside those of the replay."""
+    result = batch.table_reset(spark, f"{data_root}/sf0.001")
+    assert _rows(result) == sorted((kind, 0) for kind in schemas.KINDS)
+    assert result.columns == ["table_name", "rows"]
+    assert "RDD" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_files_hold_disjoint_key_ranges(spark, data_root):
     feed = read_feed(spark, f"{data_root}/sf0.01/feed_msgs.parquet")
     # Spread over several tasks, as rows coming out of a shuffle would be.
