@@ -40,6 +40,14 @@ def test_recent_rows_equal_those_of_the_whole_history(small_feed, l2_rows, colum
     assert _rows(Q.lookback_filter(recent, as_of, span, column)) == _rows(Q.lookback_filter(l2_rows, as_of, span, column))
 
 
+def test_a_query_leaves_no_cached_tables(spark, odd):
+    """A session that runs many queries would fill up with them."""
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = cached().size()
+    batch.topic_route(spark, odd).count()
+    assert cached().size() <= before
+
+
 def test_topics_of_messages(spark, odd, small_feed_pdf):
     sampled = {r.msg_id for r in batch.factor_throttle(spark, odd).filter(F.col("exchange").isin("binance", "okx")).collect()}
     expected = Counter()
