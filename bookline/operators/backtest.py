@@ -44,16 +44,18 @@ def backtest_rows(samples: DataFrame, trades: DataFrame, tickers: DataFrame,
             .unionByName(tickers.select(*INSTRUMENT, "msg_id", _price("last").alias("ticker")), allowMissingColumns=True)
             .withColumn("cell", F.floor(F.col("msg_id") / F.lit(cell))))
 
-    inside = Window.partitionBy(*INSTRUMENT, "cell").orderBy("msg_id")
-    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
-    onward = inside.rowsBetween(0, Window.unboundedFollowing)
+    # What lies ahead is read backwards: a frame that grows from the start is kept up row by row, while one that shrinks
+    # is worked out anew for each row.
+    inside = Window.partitionBy(*INSTRUMENT, "cell")
+    so_far = inside.orderBy("msg_id").rowsBetween(Window.unboundedPreceding, 0)
+    onward = inside.orderBy(F.desc("msg_id")).rowsBetween(Window.unboundedPreceding, 0)
     placed = line.select("*", F.max("trade").over(so_far).alias("last_trade"), F.max("ticker").over(so_far).alias("last_ticker"),
                          F.min("sample.msg_id").over(onward).alias("next_sample"))
 
     cells = line.groupBy(*INSTRUMENT, "cell").agg(
         F.max("trade").alias("trade"), F.max("ticker").alias("ticker"), F.min("sample.msg_id").alias("sample"))
-    order = Window.partitionBy(*INSTRUMENT).orderBy("cell")
-    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    before, after = (Window.partitionBy(*INSTRUMENT).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+                     for order in (F.asc("cell"), F.desc("cell")))
     around = cells.select(*INSTRUMENT, "cell", F.max("trade").over(before).alias("trade_before"),
                           F.max("ticker").over(before).alias("ticker_before"), F.min("sample").over(after).alias("sample_after"))
 

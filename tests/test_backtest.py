@@ -69,6 +69,17 @@ def test_backtest_rows_without_trades(spark):
     assert BT.backtest_rows(sample.limit(0), none, none).count() == 0
 
 
+def test_backtest_windows_grow_from_the_start(spark, capsys):
+    """A window that reaches to the end of its rows is worked out anew for each, so that many rows take ever longer."""
+    now = dt.datetime(2024, 1, 1)
+    sample = spark.createDataFrame([("okx", "A", 3, now, 2.0, 1.0, 0.0)], SAMPLE)
+    event = spark.createDataFrame([("okx", "A", 1, "buy", 1.0, 2.0, 2.0, now)], "exchange string, symbol string, msg_id long, "
+                                  "side string, amount double, price double, last double, event_ts timestamp")
+    BT.backtest_rows(sample, event, event).explain()
+    plan = capsys.readouterr().out
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_forecast_rows_and_losses(small_feed, quotes):
     history, sampled = quotes
     receipts = sorted(us for h in history.values() for _, us, _ in h)
